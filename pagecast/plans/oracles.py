@@ -14,6 +14,8 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 _PRELUDE = "page_events.sql"
+# Views defined by the prelude that a query body may read.
+_PRELUDE_VIEWS = ("page_events", "first_events", "_valid")
 
 
 def _read(name: str) -> str:
@@ -28,7 +30,7 @@ def oracle_queries() -> dict[str, str]:
         if path.name == _PRELUDE:
             continue
         body = path.read_text().strip().rstrip(";")
-        if "page_events" in body or "first_events" in body:
+        if any(name in body for name in _PRELUDE_VIEWS):
             out[path.stem] = f"{prelude},\n{body.removeprefix('WITH').strip()}" \
                 if body.startswith("WITH") else f"{prelude}\n{body}"
         else:
