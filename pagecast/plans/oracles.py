@@ -2,7 +2,7 @@
 
 Each ``<query>.sql`` file beside this module is one final SELECT over the
 views ``page_events`` (every valid delivery) and ``first_events`` (the first
-delivery of each event), which ``page_events.sql`` derives from the raw
+delivery of each event), which ``valid_and_first_events.sql`` derives from the raw
 ``page_create_log`` view.  Queries over the feed or the request log read
 ``feed_lines`` and ``lookup_requests`` directly.  The SQL is a test of the
 Spark plans, not part of them.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_PRELUDE = "page_events.sql"
+_PRELUDE = "valid_and_first_events.sql"
 # Views defined by the prelude that a query body may read.
 _PRELUDE_VIEWS = ("page_events", "first_events", "_valid")
 
