@@ -38,12 +38,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread_splits(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than task slots over all slots.
+
+    Parquet splits at row-group boundaries, so a small log in one or two
+    large row groups would be parsed by one or two tasks while the others
+    idle.  Such a scan is redistributed round-robin before the JSON parse,
+    its dominant cost.  A large log already has more splits than slots and
+    is read as it is, without a shuffle.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, PAGE_CREATE_LOG)
+    """The message log, spread over all task slots when it has few splits."""
+    return spread_splits(spark, read_table(spark, data_dir, PAGE_CREATE_LOG))
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, FEED_LINES)
+    """Captured feed lines, spread over all task slots when they have few splits."""
+    return spread_splits(spark, read_table(spark, data_dir, FEED_LINES))
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
