@@ -12,8 +12,9 @@ is the newest whole hour before the current one, and the whole span is
 
 The six slots are one range (or ``isin``) filter and one ``groupBy``, not six
 separate scans.  Top creators are ranked with ``row_number() <= 20``, which
-Spark plans as a per-partition group limit before the shuffle, and titles are
-gathered only for those 20 users with a broadcast of at most 20 rows.
+Spark plans as a per-partition group limit before the shuffle.  In literal
+mode titles are joined back on the user id with a broadcast of at most 20
+rows.
 """
 
 from __future__ import annotations
@@ -139,13 +140,18 @@ def _titles(rows: DataFrame, top: DataFrame, join_keys: list[str]) -> DataFrame:
 
 
 def top_creators(first: DataFrame, as_of: str | dt.datetime, k: int = TOP_K) -> DataFrame:
-    """The k users with most events in the span, with their sorted titles."""
-    span = in_span(first, as_of)
-    counts = (span.groupBy("user_id", "user_text")
-              .agg(F.count(F.lit(1)).alias("pages_created")))
-    top = rank_top(counts, k).select(F.col("rank").cast("int"), "user_id", "user_text",
-                                      "pages_created")
-    return _titles(span, top, ["user_id", "user_text"])
+    """The k users with most events in the span, with their sorted titles.
+
+    Counts and titles come from one aggregation over the span, so the first
+    deliveries are computed once; the per-partition group limit then drops
+    every user outside a partition's top k before the shuffle.
+    """
+    per_user = (in_span(first, as_of).groupBy("user_id", "user_text")
+                .agg(F.count(F.lit(1)).alias("pages_created"),
+                     F.collect_list("page_title").alias("_titles")))
+    return rank_top(per_user, k).select(
+        F.col("rank").cast("int"), "user_id", "user_text", "pages_created",
+        F.sort_array("_titles").alias("page_titles"))
 
 
 def top_creators_literal(reports: DataFrame, as_of: str | dt.datetime,

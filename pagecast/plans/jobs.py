@@ -47,8 +47,9 @@ def ingest_log(spark: SparkSession, log: DataFrame, out_dir: str) -> dict[str, s
         events = staged.where("valid").select("event.*").select(*PAGE_EVENT_COLUMNS)
         sinks.write_fact_table(events, paths["page_events"])
         rejected = staged.where(~F.col("valid")).select(
-            "partition", "offset", "line", "reason", "timestamp")
-        rejected.repartition(1).write.mode("overwrite").parquet(paths["rejects"])
+            "partition", "offset", "line", "reason", "timestamp",
+            F.to_date("timestamp").alias("arrival_date"))
+        rejected.write.mode("overwrite").partitionBy("arrival_date").parquet(paths["rejects"])
     finally:
         staged.unpersist()
     written = read_page_events(spark, paths["page_events"])
