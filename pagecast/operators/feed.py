@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagecast.functions.events import DATA_PREFIX, is_data_line, is_valid, payload_text
+from pagecast.functions.events import (
+    DATA_PREFIX,
+    is_data_line,
+    is_valid,
+    parse_payload,
+    payload_text,
+)
 from pagecast.functions.json_codec import encode_json_string
 from pagecast.operators.ingest import materialize
 from pagecast.schemas import CORRUPT_FIELD, EVENT_ID_SCHEMA
-from pagecast.functions.events import parse_payload
 
 
 def capture_feed(lines: DataFrame) -> DataFrame:

@@ -16,20 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagecast.functions.events import flat_event_columns, reject_reason
-from pagecast.operators import feed, ingest, reports, tables
+from pagecast.operators import dedup, feed, ingest, reports, tables
 from pagecast.schemas import KEYED_TABLES, PAGE_EVENT_COLUMNS, PAGE_EVENT_SCHEMA, WRITE_ORDER
 from pagecast.sources import sinks
 
 # Keyed tables partitioned by the date of a timestamp key.
-_DATE_OF = {"users": "created_at", "reports": "report_time"}
+DATE_OF = {"users": "created_at", "reports": "report_time"}
 
 
 def ingest_log(spark: SparkSession, log: DataFrame, out_dir: str) -> dict[str, str]:
-    """Parse the log once and write page_events, rejects and the five keyed
-    tables under ``out_dir``; returns the folder of each table.
+    """Parse the log once and write page_events, rejects, first_events (the
+    first delivery of each event) and the five keyed tables under
+    ``out_dir``; returns the folder of each table.
 
     The parsed log is persisted (memory, spilling to disk) so that the fact
-    table and the rejects come from one read of the log.  The keyed tables
+    table and the rejects come from one read of the log.  The other tables
     are then built from the written fact table.
     """
     out = out_dir.rstrip("/")
@@ -53,6 +54,8 @@ def ingest_log(spark: SparkSession, log: DataFrame, out_dir: str) -> dict[str, s
     finally:
         staged.unpersist()
     written = read_page_events(spark, paths["page_events"])
+    paths["first_events"] = f"{out}/first_events"
+    sinks.write_fact_table(dedup.first_deliveries(written), paths["first_events"])
     for name in KEYED_TABLES:
         paths[name] = f"{out}/{name}"
         write_keyed(tables.build(name, written, keep_order=True), paths[name], name)
@@ -61,7 +64,7 @@ def ingest_log(spark: SparkSession, log: DataFrame, out_dir: str) -> dict[str, s
 
 def write_keyed(df: DataFrame, path: str, name: str) -> None:
     keys, _ = KEYED_TABLES[name]
-    sinks.write_keyed_table(df, path, keys, date_of=_DATE_OF.get(name))
+    sinks.write_keyed_table(df, path, keys, date_of=DATE_OF.get(name))
 
 
 def read_page_events(spark: SparkSession, path: str) -> DataFrame:
