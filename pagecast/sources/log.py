@@ -47,8 +47,13 @@ def spread_splits(spark: SparkSession, df: DataFrame) -> DataFrame:
     its dominant cost.  A large log already has more splits than slots and
     is read as it is, without a shuffle.
     """
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        # Sessions without RDD access (Spark Connect) read the scan as it is.
+        return df
+    if splits < slots:
         return df.repartition(slots)
     return df
 
