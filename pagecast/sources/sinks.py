@@ -44,12 +44,13 @@ def write_keyed_table(df: DataFrame, path: str, keys: Sequence[str],
 def write_fact_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write page events partitioned by event date.
 
-    Rows are range-partitioned on (event_date, created_at) so that a busy
-    date is spread over several files and each file covers a short time span;
-    time-range filters then prune both partitions and row groups.
+    Rows are range-partitioned on (event_date, created_at, report_id) so that
+    a busy date, or even a single burst minute, is spread over several files
+    while each file covers a short time span; time-range filters then prune
+    both partitions and row groups.
     """
-    (df.repartitionByRange("event_date", "created_at")
-       .sortWithinPartitions("event_date", "created_at")
+    order = ["event_date", "created_at", "report_id"]
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
        .write.mode(mode).partitionBy("event_date").parquet(path))
 
 

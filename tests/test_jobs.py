@@ -162,3 +162,12 @@ def test_ingest_rerun_changes_nothing(spark, data_dir):
     valid = spark.read.parquet(paths["page_events"]).count()
     rejected = spark.read.parquet(paths["rejects"]).count()
     assert valid + rejected == log.count()
+
+
+def test_json_export_round_trip(spark, first):
+    from pagecast.operators import reports as reports_ops
+    path = fresh(spark, "export")
+    top = reports_ops.top_creators(first, AS_OF)
+    sinks.write_json_export(top, path)
+    back = spark.read.schema(top.schema).json(path)
+    assert spark_rows(back) == spark_rows(top)
