@@ -2,8 +2,8 @@
 
 Tables are Parquet files named after the table inside a data folder.  The
 message log can also be read straight from a Kafka topic with the same
-columns (``read_topic``); the container this was built in has no Kafka
-connector, so that path is configuration only.
+columns (``read_topic``); that path needs the Kafka connector on the
+classpath.
 """
 
 from __future__ import annotations
