@@ -171,3 +171,28 @@ def test_json_export_round_trip(spark, first):
     sinks.write_json_export(top, path)
     back = spark.read.schema(top.schema).json(path)
     assert spark_rows(back) == spark_rows(top)
+
+
+def test_arrival_delay_quantiles_match_exact_ranks(first):
+    from pagecast.operators import monitoring
+    got = {(r["hour_start"], r["domain"]): r for r in monitoring.arrival_delay_profile(first).collect()}
+    rows = first.select(F.date_trunc("hour", "created_at").alias("h"), "domain",
+                        ((F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / 1e6).alias("d")
+                        ).collect()
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault((r["h"], r["domain"]), []).append(r["d"])
+    assert got.keys() == groups.keys()
+    for key, delays in groups.items():
+        delays.sort()
+        row = got[key]
+        assert row["events"] == len(delays)
+        assert row["max_delay_s"] == delays[-1]
+        assert row["early"] == sum(1 for d in delays if d < 0)
+        for q, col in zip((0.5, 0.9, 0.99), ("p50_delay_s", "p90_delay_s", "p99_delay_s")):
+            # The estimate is an observed value whose rank is within the
+            # allowed error of the exact rank.
+            rank = delays.index(row[col])
+            last = len(delays) - 1 - delays[::-1].index(row[col])
+            target = q * len(delays)
+            assert rank - 1 <= target <= last + 1 + len(delays) / 10_000
