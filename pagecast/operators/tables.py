@@ -78,6 +78,15 @@ def build(name: str, events: DataFrame, keep_order: bool = False) -> DataFrame:
     return BUILDERS[name](events)
 
 
+def latest_per_key(rows: DataFrame, name: str, keep_order: bool = False) -> DataFrame:
+    """Resolve stored rows of one keyed table (several writes per key, each
+    with its write order) to the latest write per key."""
+    keys, values = KEYED_TABLES[name]
+    if not values:
+        return rows.select(*keys).distinct()
+    return _latest(rows.select(*keys, *values, *WRITE_ORDER), keys, values, keep_order)
+
+
 def merge_latest(existing: DataFrame, incoming: DataFrame, name: str,
                  keep_order: bool = True) -> DataFrame:
     """Upsert ``incoming`` rows into a stored keyed table.

@@ -19,18 +19,26 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pagecast.operators import feed, ingest, tables
 from pagecast.operators.reports import TOP_K
-from pagecast.schemas import KEYED_TABLES, PAGE_EVENT_COLUMNS, WRITE_ORDER
+from pagecast.schemas import (
+    KEYED_TABLES,
+    PAGE_EVENT_COLUMNS,
+    PAGE_EVENT_SCHEMA,
+    WRITE_ORDER,
+)
 from pagecast.session import ensure_utc
 from pagecast.sources.log import FEED_LINES, PAGE_CREATE_LOG, stream_files
 
 LATENESS = "1 hour"
+_LATENESS_MS = 3_600_000
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -114,12 +122,7 @@ def read_ingested(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
         return stored.select(*PAGE_EVENT_COLUMNS)
     if name == "rejects":
         return stored.select("partition", "offset", "line")
-    keys, values = KEYED_TABLES[name]
-    if not values:
-        return stored.select(*keys).distinct()
-    rows = stored.select(*keys, *values, *WRITE_ORDER)
-    empty = rows.limit(0)
-    return tables.merge_latest(empty, rows, name, keep_order=False)
+    return tables.latest_per_key(stored, name)
 
 
 # Deduplication and windows ----------------------------------------------------
@@ -132,11 +135,40 @@ def valid_stream(spark: SparkSession, log_path: str,
     return ingest.flatten(ingest.parse_log(log)).select(*PAGE_EVENT_COLUMNS)
 
 
+_SEEN_SCHEMA = "first_ingest_ms long"
+
+
+def _first_copy(key, batches, state):
+    """Emit the earliest copy of one event id unless it was already emitted.
+
+    Runs once per event id present in a micro-batch; ``state`` remembers the
+    arrival of the emitted copy until the watermark passes it by an hour.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
+    if state.exists:
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    first = rows.sort_values(WRITE_ORDER, kind="stable").head(1)
+    first_ms = int(first["ingest_ts"].iloc[0].value // 1_000_000)
+    state.update((first_ms,))
+    state.setTimeoutTimestamp(first_ms + _LATENESS_MS)
+    yield first
+
+
 def dedup_stream(events: DataFrame) -> DataFrame:
     """Drop redelivered copies, keeping state one hour behind the greatest
-    arrival time seen; state for older event ids is released."""
+    arrival time seen; state for older event ids is released.
+
+    Within a micro-batch the earliest copy of an id is the one kept, whatever
+    order the batch's rows arrive in, so the first delivery always appears;
+    a later copy appears only after its id's state has been released.
+    """
     return (events.withWatermark("ingest_ts", LATENESS)
-            .dropDuplicatesWithinWatermark(["report_id"]))
+            .groupBy("report_id")
+            .applyInPandasWithState(_first_copy, PAGE_EVENT_SCHEMA, _SEEN_SCHEMA,
+                                    "append", GroupStateTimeout.EventTimeTimeout))
 
 
 def _windows_counted_once(events: DataFrame, length: str, slide: str | None = None) -> DataFrame:
