@@ -138,25 +138,6 @@ def valid_stream(spark: SparkSession, log_path: str,
 _SEEN_SCHEMA = "first_ingest_ms long"
 
 
-def _first_copy(key, batches, state):
-    """Emit the earliest copy of one event id unless it was already emitted.
-
-    Runs once per event id present in a micro-batch; ``state`` remembers the
-    arrival of the emitted copy until the watermark passes it by an hour.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(WRITE_ORDER, kind="stable").head(1)
-    first_ms = int(first["ingest_ts"].iloc[0].value // 1_000_000)
-    state.update((first_ms,))
-    state.setTimeoutTimestamp(first_ms + _LATENESS_MS)
-    yield first
-
-
 def dedup_stream(events: DataFrame) -> DataFrame:
     """Drop redelivered copies, keeping state one hour behind the greatest
     arrival time seen; state for older event ids is released.
@@ -165,9 +146,32 @@ def dedup_stream(events: DataFrame) -> DataFrame:
     order the batch's rows arrive in, so the first delivery always appears;
     a later copy appears only after its id's state has been released.
     """
+    order = list(WRITE_ORDER)
+    lateness_ms = _LATENESS_MS
+
+    # Defined here so that it is shipped to the workers by value.
+    def first_copy(key, batches, state):
+        """Emit the earliest copy of one event id unless it was already
+        emitted; ``state`` holds the emitted copy's arrival until the
+        watermark passes it by the allowed lateness."""
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if state.exists:
+            return
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(order, kind="stable")
+        first = rows.iloc[:1]
+        first_ms = int(first["ingest_ts"].iloc[0].value // 1_000_000)
+        state.update((first_ms,))
+        state.setTimeoutTimestamp(first_ms + lateness_ms)
+        yield first
+
     return (events.withWatermark("ingest_ts", LATENESS)
             .groupBy("report_id")
-            .applyInPandasWithState(_first_copy, PAGE_EVENT_SCHEMA, _SEEN_SCHEMA,
+            .applyInPandasWithState(first_copy, PAGE_EVENT_SCHEMA, _SEEN_SCHEMA,
                                     "append", GroupStateTimeout.EventTimeTimeout))
 
 
