@@ -135,43 +135,56 @@ def valid_stream(spark: SparkSession, log_path: str,
     return ingest.flatten(ingest.parse_log(log)).select(*PAGE_EVENT_COLUMNS)
 
 
-_SEEN_SCHEMA = "first_ingest_ms long"
+_SEEN_SCHEMA = "ids array<string>, first_ms array<bigint>"
+DEDUP_BUCKETS = 1024
 
 
-def dedup_stream(events: DataFrame) -> DataFrame:
+def dedup_stream(events: DataFrame, buckets: int = DEDUP_BUCKETS) -> DataFrame:
     """Drop redelivered copies, keeping state one hour behind the greatest
     arrival time seen; state for older event ids is released.
 
     Within a micro-batch the earliest copy of an id is the one kept, whatever
     order the batch's rows arrive in, so the first delivery always appears;
     a later copy appears only after its id's state has been released.
+
+    Event ids are hashed into ``buckets`` groups.  Each group's state maps the
+    ids emitted within the retention to their arrival, and each call handles
+    all of a group's rows of a micro-batch with vectorised pandas, so the
+    number of Python calls per batch is bounded by ``buckets``, not by the
+    number of events.  Choose ``buckets`` so that an hour's ids divided by it
+    stays in the thousands.
     """
     order = list(WRITE_ORDER)
+    columns = list(PAGE_EVENT_COLUMNS)
     lateness_ms = _LATENESS_MS
 
     # Defined here so that it is shipped to the workers by value.
-    def first_copy(key, batches, state):
-        """Emit the earliest copy of one event id unless it was already
-        emitted; ``state`` holds the emitted copy's arrival until the
-        watermark passes it by the allowed lateness."""
-        if state.hasTimedOut:
+    def first_copies(key, batches, state):
+        watermark = state.getCurrentWatermarkMs()
+        seen = dict(zip(*state.get)) if state.exists else {}
+        seen = {i: t for i, t in seen.items() if t + lateness_ms >= watermark}
+        frames = [] if state.hasTimedOut else [f for f in batches if len(f)]
+        fresh = None
+        if frames:
+            rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+            rows = rows.sort_values(["report_id", *order], kind="stable")
+            firsts = rows.drop_duplicates("report_id", keep="first")
+            fresh = firsts[~firsts["report_id"].isin(seen.keys())]
+            arrivals = fresh["ingest_ts"].astype("datetime64[ns]").astype("int64") // 1_000_000
+            seen.update(zip(fresh["report_id"].tolist(), arrivals.tolist()))
+        if seen:
+            state.update((list(seen.keys()), list(seen.values())))
+            state.setTimeoutTimestamp(max(seen.values()) + lateness_ms + 1)
+        elif state.exists:
             state.remove()
-            return
-        if state.exists:
-            return
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(order, kind="stable")
-        first = rows.iloc[:1]
-        first_ms = int(first["ingest_ts"].iloc[0].value // 1_000_000)
-        state.update((first_ms,))
-        state.setTimeoutTimestamp(first_ms + lateness_ms)
-        yield first
+        if fresh is not None and len(fresh):
+            yield fresh[columns]
 
+    bucket = F.pmod(F.xxhash64("report_id"), F.lit(buckets))
     return (events.withWatermark("ingest_ts", LATENESS)
-            .groupBy("report_id")
-            .applyInPandasWithState(first_copy, PAGE_EVENT_SCHEMA, _SEEN_SCHEMA,
+            .withColumn("_bucket", bucket)
+            .groupBy("_bucket")
+            .applyInPandasWithState(first_copies, PAGE_EVENT_SCHEMA, _SEEN_SCHEMA,
                                     "append", GroupStateTimeout.EventTimeTimeout))
 
 
