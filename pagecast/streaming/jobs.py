@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pagecast.operators import feed, ingest, tables
+from pagecast.operators import dedup, feed, ingest, tables
 from pagecast.operators.reports import TOP_K
 from pagecast.schemas import (
     KEYED_TABLES,
@@ -34,7 +34,9 @@ from pagecast.schemas import (
     PAGE_EVENT_SCHEMA,
     WRITE_ORDER,
 )
+from pagecast.plans import jobs as batch_jobs
 from pagecast.session import ensure_utc
+from pagecast.sources import sinks
 from pagecast.sources.log import FEED_LINES, PAGE_CREATE_LOG, stream_files
 
 LATENESS = "1 hour"
@@ -125,6 +127,27 @@ def read_ingested(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return tables.latest_per_key(stored, name)
 
 
+def compact_ingested(spark: SparkSession, out_dir: str, warehouse: str) -> dict[str, str]:
+    """Resolve the streaming ingest's per-batch partitions into a warehouse
+    folder laid out like the batch ingest job's, so readers of
+    ``plans.store`` need not resolve keys themselves.  Run it between
+    micro-batches or on a copy; the result does not depend on how the log
+    was split into batches."""
+    out = warehouse.rstrip("/")
+    events = read_ingested(spark, out_dir, "page_events")
+    paths = {"page_events": f"{out}/page_events", "first_events": f"{out}/first_events",
+             "rejects": f"{out}/rejects"}
+    sinks.write_fact_table(events, paths["page_events"])
+    sinks.write_fact_table(dedup.first_deliveries(events), paths["first_events"])
+    read_ingested(spark, out_dir, "rejects").write.mode("overwrite").parquet(paths["rejects"])
+    for name in KEYED_TABLES:
+        stored = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").drop("batch")
+        paths[name] = f"{out}/{name}"
+        batch_jobs.write_keyed(tables.latest_per_key(stored, name, keep_order=True),
+                               paths[name], name)
+    return paths
+
+
 # Deduplication and windows ----------------------------------------------------
 
 def valid_stream(spark: SparkSession, log_path: str,
