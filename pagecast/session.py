@@ -27,6 +27,14 @@ _RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Settings for new sessions only: a streaming checkpoint records its state
+# store, so the provider cannot change under an existing query.  RocksDB
+# keeps large streaming state (event ids, open windows) off the JVM heap.
+_NEW_SESSION = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC; minute and hour buckets depend on it."""
@@ -51,7 +59,7 @@ def build_session(master: str | None = None, app_name: str = "pagecast",
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    for key, value in {**_REQUIRED, **_RECOMMENDED}.items():
+    for key, value in {**_REQUIRED, **_RECOMMENDED, **_NEW_SESSION}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
