@@ -79,6 +79,21 @@ def read_keyed(spark: SparkSession, path: str, name: str,
     return spark.read.parquet(path).select(*cols)
 
 
+def write_keyed_tables(spark: SparkSession, log: DataFrame, out_dir: str) -> dict[str, str]:
+    """Build only the five keyed tables from a log and write them under
+    ``out_dir``, for callers that keep no fact table.  The parsed events are
+    persisted so the log is parsed once for all five."""
+    events = ingest.page_events(log).persist(StorageLevel.MEMORY_AND_DISK)
+    paths = {}
+    try:
+        for name in KEYED_TABLES:
+            paths[name] = f"{out_dir.rstrip('/')}/{name}"
+            write_keyed(tables.build(name, events, keep_order=True), paths[name], name)
+    finally:
+        events.unpersist()
+    return paths
+
+
 def merge_log_into_tables(spark: SparkSession, batch_log: DataFrame, tables_dir: str,
                           out_dir: str) -> dict[str, str]:
     """Upsert a new batch of messages into the keyed tables in ``tables_dir``,
@@ -87,14 +102,18 @@ def merge_log_into_tables(spark: SparkSession, batch_log: DataFrame, tables_dir:
     The latest write per key wins, so merging the same batch again, or
     splitting the log into batches differently, gives the same tables.
     """
-    events = ingest.page_events(batch_log)
+    events = ingest.page_events(batch_log).persist(StorageLevel.MEMORY_AND_DISK)
     paths = {}
-    for name in KEYED_TABLES:
-        existing = read_keyed(spark, f"{tables_dir.rstrip('/')}/{name}", name, with_order=True)
-        incoming = tables.build(name, events, keep_order=True)
-        merged = tables.merge_latest(existing, incoming, name)
-        paths[name] = f"{out_dir.rstrip('/')}/{name}"
-        write_keyed(merged, paths[name], name)
+    try:
+        for name in KEYED_TABLES:
+            existing = read_keyed(spark, f"{tables_dir.rstrip('/')}/{name}", name,
+                                  with_order=True)
+            incoming = tables.build(name, events, keep_order=True)
+            merged = tables.merge_latest(existing, incoming, name)
+            paths[name] = f"{out_dir.rstrip('/')}/{name}"
+            write_keyed(merged, paths[name], name)
+    finally:
+        events.unpersist()
     return paths
 
 

@@ -136,12 +136,13 @@ def test_snapshot_read_before_refresh_is_empty(spark):
     assert sinks.read_snapshot(spark, fresh(spark, "none"), "a1").count() == 0
 
 
-@pytest.mark.parametrize("split", ["2024-05-06 12:00:00", "2024-05-07 00:00:00"])
-def test_merge_matches_full_build_and_is_idempotent(spark, data_dir, events, split):
+@pytest.mark.parametrize("split, first_writer", [
+    ("2024-05-06 12:00:00", "ingest_log"), ("2024-05-07 00:00:00", "write_keyed_tables")])
+def test_merge_matches_full_build_and_is_idempotent(spark, data_dir, events, split, first_writer):
     log = read_log(spark, data_dir)
     cut = F.to_timestamp(F.lit(split))
     base = fresh(spark, "merge")
-    jobs.ingest_log(spark, log.where(F.col("timestamp") < cut), f"{base}/v1")
+    getattr(jobs, first_writer)(spark, log.where(F.col("timestamp") < cut), f"{base}/v1")
     later = log.where(F.col("timestamp") >= cut)
     jobs.merge_log_into_tables(spark, later, f"{base}/v1", f"{base}/v2")
     jobs.merge_log_into_tables(spark, later, f"{base}/v2", f"{base}/v3")
