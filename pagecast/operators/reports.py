@@ -167,8 +167,12 @@ def top_creators_literal(reports: DataFrame, as_of: str | dt.datetime,
 
 
 def _slots_frame(spark: SparkSession, a: dt.datetime) -> DataFrame:
-    rows = [(h, text_bound(a - (h + 1) * HOUR), text_bound(a - h * HOUR)) for h in SLOTS]
-    return spark.createDataFrame(rows, "id int, time_start string, time_end string")
+    """The six report slots with their bounds (ids 1..6)."""
+    slot = F.col("id").cast("int")
+    start = F.timestamp_add("HOUR", -(slot + 1), ts_literal(a))
+    return spark.range(1, 7).select(
+        slot.alias("id"), format_bound(start).alias("time_start"),
+        format_bound(F.timestamp_add("HOUR", F.lit(1), start)).alias("time_end"))
 
 
 def _entry(statistics: Column) -> Column:
