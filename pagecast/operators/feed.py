@@ -8,7 +8,7 @@ value is the line as an ASCII JSON string literal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagecast.functions.events import (
@@ -30,15 +30,24 @@ def capture_feed(lines: DataFrame) -> DataFrame:
                     encode_json_string(F.col("value")).alias("value")))
 
 
+def capture_text_lines(lines: DataFrame, arrival: Column | None = None) -> DataFrame:
+    """Data lines of raw feed text as message values, stamped with their
+    arrival time (by default the time the batch is processed)."""
+    stamp = arrival if arrival is not None else F.current_timestamp()
+    return (lines.where(is_data_line(F.col("value")))
+            .select(encode_json_string(F.col("value")).alias("value"),
+                    stamp.alias("captured_at")))
+
+
 def as_log_messages(captured: DataFrame, topic: str) -> DataFrame:
     """Captured lines in the message-log layout: null key, the encoded value,
-    and the capture time as the message timestamp."""
-    return captured.select(
-        F.lit(None).cast("binary").alias("key"),
-        F.col("value"),
-        F.lit(topic).alias("topic"),
-        F.col("captured_at").alias("timestamp"),
-        F.col("line_id"))
+    and the capture time as the message timestamp (plus the line id when the
+    capture has one)."""
+    cols = [F.lit(None).cast("binary").alias("key"), F.col("value"),
+            F.lit(topic).alias("topic"), F.col("captured_at").alias("timestamp")]
+    if "line_id" in captured.columns:
+        cols.append(F.col("line_id"))
+    return captured.select(*cols)
 
 
 def feed_connection_stats(lines: DataFrame) -> DataFrame:

@@ -72,6 +72,20 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LOOKUP_REQUESTS)
 
 
+def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
+    """Raw captured feed text (one SSE line per text line) as ``value``."""
+    return spark.read.text(path)
+
+
+def stream_feed_text(spark: SparkSession, path: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Newly captured feed text files as a stream of ``value`` lines."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path)
+
+
 def stream_files(spark: SparkSession, path: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one raw table's Parquet files under ``path``."""

@@ -37,7 +37,7 @@ from pagecast.schemas import (
 from pagecast.plans import jobs as batch_jobs
 from pagecast.session import ensure_utc
 from pagecast.sources import sinks
-from pagecast.sources.log import FEED_LINES, PAGE_CREATE_LOG, stream_files
+from pagecast.sources.log import FEED_LINES, PAGE_CREATE_LOG, stream_feed_text, stream_files
 
 LATENESS = "1 hour"
 _LATENESS_MS = 3_600_000
@@ -70,6 +70,18 @@ def start_capture(spark: SparkSession, lines_path: str, log_path: str, checkpoin
     return _start(writer, checkpoint, available_now)
 
 
+def start_capture_text(spark: SparkSession, text_path: str, log_path: str, checkpoint: str,
+                       topic: str = "page-creates", max_files_per_trigger: int | None = None,
+                       available_now: bool = True) -> StreamingQuery:
+    """Publish data lines of newly written raw feed text files to a
+    message-log folder, stamped with the time their batch is processed."""
+    ensure_utc(spark)
+    lines = stream_feed_text(spark, text_path, max_files_per_trigger)
+    messages = feed.as_log_messages(feed.capture_text_lines(lines), topic)
+    writer = messages.writeStream.format("parquet").option("path", log_path)
+    return _start(writer, checkpoint, available_now)
+
+
 def start_capture_to_topic(spark: SparkSession, lines_path: str, servers: str, topic: str,
                            checkpoint: str) -> StreamingQuery:
     """Publish captured data lines to a Kafka topic (needs the connector; the

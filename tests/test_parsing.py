@@ -106,3 +106,25 @@ def test_non_string_value_is_rejected(spark):
     ts = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     log = spark.createDataFrame([(None, b"123", "t", 0, 0, ts, 0)], LOG_SCHEMA)
     assert [r["reason"] for r in ingest.rejects(log, with_reason=True).collect()] == ["not_string"]
+
+
+def test_capture_from_raw_feed_text(spark):
+    import datetime as dt
+    import uuid
+
+    from pagecast.operators import feed
+    from pagecast.session import shared_dir
+    from pagecast.sources.log import read_feed_text
+
+    # A made-up server-sent-events capture.
+    raw = [":ok", "", "event: message", 'id: [{"offset": 1}]', "data: " + VALID, "",
+           "retry: 3000", "Data: {}", "data:{}", "data: L'été 😀"]
+    path = f"{shared_dir(spark)}/feedtext-{uuid.uuid4().hex}"
+    spark.createDataFrame([(v,) for v in raw], "value string").coalesce(1).write.text(path)
+    stamp = F.to_timestamp(F.lit("2024-01-01 03:00:00"))
+    rows = feed.capture_text_lines(read_feed_text(spark, path), stamp).collect()
+    assert [json.loads(bytes(r["value"]).decode("ascii")) for r in rows] == \
+        ["data: " + VALID, "data:{}", "data: L'été 😀"]
+    assert {r["captured_at"] for r in rows} == {dt.datetime(2024, 1, 1, 3, 0)}
+    default = feed.capture_text_lines(read_feed_text(spark, path)).collect()
+    assert len(default) == 3 and all(r["captured_at"] is not None for r in default)

@@ -35,3 +35,24 @@ def test_dedup_keeps_earliest_copy_within_a_batch(spark):
     assert ("e1", 2) in got and ("e2", 3) in got and ("e3", 21) in got
     assert ("e1", 5) not in got and ("e1", 9) not in got and ("e2", 4) not in got
     assert spark.read.parquet(f"{base}/out").columns == PAGE_EVENT_COLUMNS
+
+
+def test_capture_text_stream_then_ingest(spark):
+    from pagecast.operators import ingest
+    base = f"{shared_dir(spark)}/textcap-{uuid.uuid4().hex}"
+    # Made-up raw feed text in two files, one of them with a broken line.
+    first = [":ok", "event: message", _line("t1"), ""]
+    second = [_line("t2", "03:01:00"), "data: {\"meta\":", "Data: {}"]
+    for i, chunk in enumerate((first, second)):
+        (spark.createDataFrame([(v,) for v in chunk], "value string").coalesce(1)
+         .write.mode("append").text(f"{base}/text"))
+    jobs.run_to_end(lambda: jobs.start_capture_text(spark, f"{base}/text", f"{base}/log",
+                                                    f"{base}/ckpt", max_files_per_trigger=1))
+    log = spark.read.parquet(f"{base}/log")
+    assert log.count() == 3
+    from pyspark.sql import functions as F
+    messages = log.select("key", "value", "topic", F.lit(0).alias("partition"),
+                          F.monotonically_increasing_id().alias("offset"), "timestamp",
+                          F.lit(0).alias("timestampType"))
+    assert sorted(r["report_id"] for r in ingest.page_events(messages).collect()) == ["t1", "t2"]
+    assert ingest.rejects(messages).count() == 1
