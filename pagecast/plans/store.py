@@ -1,4 +1,5 @@
-"""Lookups and reports served from the stored tables of the ingest job.
+"""Lookups, reports and request answering served from the stored tables of
+the ingest job.
 
 ``jobs.ingest_log`` leaves a warehouse folder holding ``page_events`` and
 ``first_events`` (partitioned by event date, sorted by event minute), the
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagecast.functions.timefmt import anchor, to_datetime, ts_literal
-from pagecast.operators import lookups, reports
+from pagecast.operators import lookups, reports, requests, serving
 from pagecast.plans import jobs
 from pagecast.plans.common import AS_OF, DOMAIN, PAGE_ID, RANGE_FROM, RANGE_TO, USER_ID
 from pagecast.schemas import KEYED_TABLES, PAGE_EVENT_SCHEMA
@@ -121,3 +122,40 @@ def refresh_reports(spark: SparkSession, warehouse: str, snapshot_path: str,
                     as_of: str = AS_OF) -> None:
     """The hourly refresh reading only the span's event dates."""
     jobs.refresh_reports(spark, _span_first(spark, warehouse, as_of), as_of, snapshot_path)
+
+
+def _first_events(spark: SparkSession, warehouse: str) -> DataFrame:
+    ensure_utc(spark)
+    return spark.read.schema(PAGE_EVENT_SCHEMA).parquet(_path(warehouse, "first_events"))
+
+
+def answer_user_page_requests(spark: SparkSession, warehouse: str,
+                              requests_log: DataFrame) -> DataFrame:
+    """URIs per logged user-pages request, from the stored user_pages table."""
+    return requests.answer_user_page_requests(requests_log, keyed(spark, warehouse, "user_pages"))
+
+
+def answer_domain_requests(spark: SparkSession, warehouse: str,
+                           requests_log: DataFrame) -> DataFrame:
+    """Distinct page counts per logged domain request, from stored domains."""
+    return requests.answer_domain_requests(requests_log, keyed(spark, warehouse, "domains"))
+
+
+def answer_page_requests(spark: SparkSession, warehouse: str,
+                         requests_log: DataFrame) -> DataFrame:
+    """Pages per logged page-by-id request, from the stored page_ids table."""
+    return requests.answer_page_requests(requests_log, keyed(spark, warehouse, "page_ids"))
+
+
+def answer_range_requests(spark: SparkSession, warehouse: str,
+                          requests_log: DataFrame) -> DataFrame:
+    """Active users per logged time-range request, from stored first deliveries."""
+    return requests.answer_range_requests(requests_log, _first_events(spark, warehouse))
+
+
+def serve_lookup_requests(spark: SparkSession, warehouse: str,
+                          requests_log: DataFrame) -> DataFrame:
+    """Every logged request's paged response body, from the stored tables."""
+    return serving.serve_requests(
+        requests_log, keyed(spark, warehouse, "domains"), keyed(spark, warehouse, "user_pages"),
+        keyed(spark, warehouse, "page_ids"), _first_events(spark, warehouse))

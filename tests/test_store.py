@@ -46,3 +46,14 @@ def test_time_ranges_prune_partitions(spark, warehouse):
     assert "PartitionFilters: [isnotnull(event_date" in plan
     plan = store.pages_by_user(spark, warehouse)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,5550001)]" in plan
+
+
+@pytest.mark.parametrize("name", ["answer_user_page_requests", "answer_domain_requests",
+                                  "answer_page_requests", "answer_range_requests",
+                                  "serve_lookup_requests"])
+def test_request_answers_from_store(spark, data_root, warehouse, name):
+    from pagecast.plans import requests as raw_requests
+    from pagecast.sources.log import read_requests
+    d = f"{data_root}/sf0.01"
+    stored = getattr(store, name)(spark, warehouse, read_requests(spark, d))
+    assert spark_rows(stored) == spark_rows(getattr(raw_requests, name)(spark, d))
