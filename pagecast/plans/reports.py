@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagecast.operators import reports
 from pagecast.plans import jobs
-from pagecast.plans.common import AS_OF, first_events, keyed_table
+from pagecast.plans.common import AS_OF, first_events, literal_reports
 from pagecast.session import run_dir
 from pagecast.sources import sinks
 
@@ -38,18 +38,18 @@ def hourly_domain_pages_literal(spark: SparkSession, data_dir: str,
                                 as_of: str = AS_OF) -> DataFrame:
     """Per-slot domain counts the way the stored reports table is read:
     one arrival minute per hour."""
-    return reports.hourly_domain_pages_literal(keyed_table(spark, data_dir, "reports"), as_of)
+    return reports.hourly_domain_pages_literal(literal_reports(spark, data_dir, as_of), as_of)
 
 
 def hourly_bot_pages_literal(spark: SparkSession, data_dir: str,
                              as_of: str = AS_OF) -> DataFrame:
     """Per-slot bot counts over one arrival minute per hour."""
-    return reports.hourly_bot_pages_literal(keyed_table(spark, data_dir, "reports"), as_of)
+    return reports.hourly_bot_pages_literal(literal_reports(spark, data_dir, as_of), as_of)
 
 
 def top_creators_literal(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Top creators over six arrival minutes, titles joined on user id only."""
-    return reports.top_creators_literal(keyed_table(spark, data_dir, "reports"), as_of)
+    return reports.top_creators_literal(literal_reports(spark, data_dir, as_of), as_of)
 
 
 def refresh_reports(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
