@@ -12,7 +12,9 @@ idempotent for a replayed batch:
 
 Ingest keeps every valid message however late it is (no watermark).  The
 windowed counts use a one-hour watermark on event time, deduplicate event ids
-within it, and emit each window once, when it closes.
+within it, and emit each window once, when it closes.  The deduplicated event
+stream keeps the earliest copy of each id with keyed state, released one hour
+behind the greatest arrival time seen.
 """
 
 from __future__ import annotations
@@ -28,13 +30,13 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pagecast.operators import dedup, feed, ingest, tables
 from pagecast.operators.reports import TOP_K
+from pagecast.plans import jobs as batch_jobs
 from pagecast.schemas import (
     KEYED_TABLES,
     PAGE_EVENT_COLUMNS,
     PAGE_EVENT_SCHEMA,
     WRITE_ORDER,
 )
-from pagecast.plans import jobs as batch_jobs
 from pagecast.session import ensure_utc
 from pagecast.sources import sinks
 from pagecast.sources.log import FEED_LINES, PAGE_CREATE_LOG, stream_feed_text, stream_files
