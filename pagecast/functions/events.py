@@ -61,6 +61,7 @@ def _fields_present(e: Column) -> Column:
 
 
 def event_time(e: Column) -> Column:
+    """The event time of a parsed payload, or null unless ``meta.dt`` is exact."""
     return parse_event_time(e["meta"]["dt"])
 
 

@@ -33,10 +33,12 @@ def parse_bound(text: Column) -> Column:
 
 
 def truncate_minute(ts: Column) -> Column:
+    """The minute a timestamp falls in (the event or arrival minute)."""
     return F.date_trunc("minute", ts)
 
 
 def truncate_hour(ts: Column) -> Column:
+    """The UTC hour a timestamp falls in."""
     return F.date_trunc("hour", ts)
 
 
@@ -58,6 +60,7 @@ def ts_literal(value: dt.datetime) -> Column:
 
 
 def text_bound(value: dt.datetime) -> str:
+    """A bound as ``yyyy-MM-dd HH:mm:ss`` text, for report entries."""
     return value.strftime(_PY_BOUND)
 
 

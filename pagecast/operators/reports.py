@@ -85,6 +85,7 @@ def hourly_bot_pages(first: DataFrame, as_of: str | dt.datetime) -> DataFrame:
 
 
 def literal_slot_starts(as_of: str | dt.datetime) -> list[dt.datetime]:
+    """The six arrival minutes literal reports read: A-2h .. A-7h."""
     a = anchor(as_of, "minute")
     return [a - (h + 1) * HOUR for h in SLOTS]
 
@@ -108,6 +109,7 @@ def hourly_domain_pages_literal(reports: DataFrame, as_of: str | dt.datetime,
 
 
 def hourly_bot_pages_literal(reports: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+    """Bot-created reports rows per (slot, domain), one arrival minute per slot."""
     return hourly_domain_pages_literal(reports, as_of, bots_only=True)
 
 

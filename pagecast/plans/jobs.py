@@ -63,11 +63,13 @@ def ingest_log(spark: SparkSession, log: DataFrame, out_dir: str) -> dict[str, s
 
 
 def write_keyed(df: DataFrame, path: str, name: str) -> None:
+    """Write one keyed table sorted on its key (and by date for time keys)."""
     keys, _ = KEYED_TABLES[name]
     sinks.write_keyed_table(df, path, keys, date_of=DATE_OF.get(name))
 
 
 def read_page_events(spark: SparkSession, path: str) -> DataFrame:
+    """A stored fact table (page_events or first_events) in its columns."""
     return spark.read.schema(PAGE_EVENT_SCHEMA).parquet(path).select(*PAGE_EVENT_COLUMNS)
 
 

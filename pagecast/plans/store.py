@@ -38,6 +38,7 @@ def first_events_between(spark: SparkSession, warehouse: str, lo: dt.datetime,
 
 
 def keyed(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """One stored keyed table in its public columns."""
     ensure_utc(spark)
     return jobs.read_keyed(spark, _path(warehouse, name), name)
 
@@ -56,29 +57,35 @@ def keyed_between(spark: SparkSession, warehouse: str, name: str, lo: dt.datetim
 
 
 def all_domains(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every domain with a created page, from the stored domains table."""
     return lookups.all_domains(keyed(spark, warehouse, "domains"))
 
 
 def pages_by_user(spark: SparkSession, warehouse: str, user_id: str = USER_ID) -> DataFrame:
+    """A user's distinct URIs; the key filter reaches the Parquet scan."""
     return lookups.pages_by_user(keyed(spark, warehouse, "user_pages"), user_id)
 
 
 def domain_page_count(spark: SparkSession, warehouse: str, domain: str = DOMAIN) -> DataFrame:
+    """A domain's distinct URIs; the key filter reaches the Parquet scan."""
     return lookups.domain_page_count(keyed(spark, warehouse, "domains"), domain)
 
 
 def page_by_id(spark: SparkSession, warehouse: str, page_id: str = PAGE_ID) -> DataFrame:
+    """Every page with a page id; the key filter reaches the Parquet scan."""
     return lookups.page_by_id(keyed(spark, warehouse, "page_ids"), page_id)
 
 
 def active_users(spark: SparkSession, warehouse: str, start: str = RANGE_FROM,
                  end: str = RANGE_TO) -> DataFrame:
+    """Users active in a range, reading only the event dates it touches."""
     lo, hi = anchor(start, "minute"), to_datetime(end)
     return lookups.active_users(first_events_between(spark, warehouse, lo, hi), start, end)
 
 
 def active_users_literal(spark: SparkSession, warehouse: str, start: str = RANGE_FROM,
                          end: str = RANGE_TO) -> DataFrame:
+    """The per-minute users table over a range, pruned by date."""
     users = keyed_between(spark, warehouse, "users", to_datetime(start), to_datetime(end))
     return lookups.active_users_literal(users, start, end)
 
@@ -89,18 +96,22 @@ def _span_first(spark: SparkSession, warehouse: str, as_of: str) -> DataFrame:
 
 
 def hourly_domain_pages(spark: SparkSession, warehouse: str, as_of: str = AS_OF) -> DataFrame:
+    """Pages per domain per slot, reading only the span's event dates."""
     return reports.hourly_domain_pages(_span_first(spark, warehouse, as_of), as_of)
 
 
 def hourly_bot_pages(spark: SparkSession, warehouse: str, as_of: str = AS_OF) -> DataFrame:
+    """Bot pages per domain per slot, reading only the span's event dates."""
     return reports.hourly_bot_pages(_span_first(spark, warehouse, as_of), as_of)
 
 
 def bot_pages_total(spark: SparkSession, warehouse: str, as_of: str = AS_OF) -> DataFrame:
+    """Bot pages per domain over the span, reading only its event dates."""
     return reports.bot_pages_total(_span_first(spark, warehouse, as_of), as_of)
 
 
 def top_creators(spark: SparkSession, warehouse: str, as_of: str = AS_OF) -> DataFrame:
+    """The span's top creators with titles, reading only its event dates."""
     return reports.top_creators(_span_first(spark, warehouse, as_of), as_of)
 
 
@@ -111,10 +122,12 @@ def _literal_reports(spark: SparkSession, warehouse: str, as_of: str) -> DataFra
 
 def hourly_domain_pages_literal(spark: SparkSession, warehouse: str,
                                 as_of: str = AS_OF) -> DataFrame:
+    """Literal per-slot domain counts from the stored reports table."""
     return reports.hourly_domain_pages_literal(_literal_reports(spark, warehouse, as_of), as_of)
 
 
 def top_creators_literal(spark: SparkSession, warehouse: str, as_of: str = AS_OF) -> DataFrame:
+    """Literal top creators from the stored reports table."""
     return reports.top_creators_literal(_literal_reports(spark, warehouse, as_of), as_of)
 
 

@@ -25,6 +25,7 @@ _SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a raw table lives inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -69,6 +70,7 @@ def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup service's request log."""
     return read_table(spark, data_dir, LOOKUP_REQUESTS)
 
 
