@@ -23,12 +23,14 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pagecast.operators import dedup, feed, ingest, tables
+from pagecast.functions.timefmt import format_bound, to_datetime, truncate_hour
+from pagecast.operators import dedup, feed, ingest, reports, tables
 from pagecast.operators.reports import TOP_K
 from pagecast.plans import jobs as batch_jobs
 from pagecast.schemas import (
@@ -98,9 +100,12 @@ def start_capture_to_topic(spark: SparkSession, lines_path: str, servers: str, t
 
 # Ingest ----------------------------------------------------------------------
 
-def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str,
+                 snapshot_path: str | None = None) -> None:
     """Write one micro-batch of log messages to the fact table, the rejects
-    and the five keyed tables, each under its ``batch=<id>`` partition."""
+    and the five keyed tables, each under its ``batch=<id>`` partition; with
+    ``snapshot_path``, then refresh the hourly reports when the batch's
+    newest arrival enters an hour not yet refreshed."""
     out = out_dir.rstrip("/")
     parsed = ingest.parse_log(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -110,18 +115,48 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         _batch_writer(rejected, f"{out}/rejects", batch_id)
         for name in KEYED_TABLES:
             _batch_writer(tables.build(name, events, keep_order=True), f"{out}/{name}", batch_id)
+        newest_hour = (parsed.agg(format_bound(truncate_hour(F.max("timestamp"))))
+                       .first()[0] if snapshot_path else None)
     finally:
         parsed.unpersist()
+    if newest_hour is not None:
+        refresh_on_new_hour(batch.sparkSession, out, snapshot_path, newest_hour)
+
+
+def refresh_on_new_hour(spark: SparkSession, out_dir: str, snapshot_path: str,
+                        as_of: str) -> bool:
+    """Refresh the stored reports as of the whole hour ``as_of``
+    (``yyyy-MM-dd HH:00:00``) unless that hour was refreshed already; the
+    refreshed hours are kept beside the tables so a restarted or replayed
+    stream refreshes each hour once."""
+    hour = to_datetime(as_of)
+    marker = f"{out_dir.rstrip('/')}/refreshed"
+    try:
+        done = spark.read.parquet(marker).where(F.col("as_of") == F.lit(as_of)).count() > 0
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        done = False
+    if done:
+        return False
+    lo, hi = reports.span_bounds(hour, "hour")
+    events = read_ingested(spark, out_dir, "page_events").where(
+        F.col("event_date").between(F.lit(lo.date()), F.lit(hi.date())))
+    batch_jobs.refresh_reports(spark, dedup.first_deliveries(events), hour, snapshot_path)
+    spark.createDataFrame([(as_of,)], "as_of string").write.mode("append").parquet(marker)
+    return True
 
 
 def start_ingest(spark: SparkSession, log_path: str, out_dir: str, checkpoint: str,
                  max_files_per_trigger: int | None = None,
-                 available_now: bool = True) -> StreamingQuery:
-    """Continuously ingest message-log files into the stored tables."""
+                 available_now: bool = True,
+                 snapshot_path: str | None = None) -> StreamingQuery:
+    """Continuously ingest message-log files into the stored tables, and with
+    ``snapshot_path`` refresh the hourly reports once per arrival hour."""
     ensure_utc(spark)
     log = stream_files(spark, log_path, PAGE_CREATE_LOG, max_files_per_trigger)
     writer = log.writeStream.foreachBatch(
-        lambda df, batch_id: ingest_batch(df, batch_id, out_dir))
+        lambda df, batch_id: ingest_batch(df, batch_id, out_dir, snapshot_path))
     return _start(writer, checkpoint, available_now)
 
 
