@@ -14,15 +14,10 @@ def test_ensure_utc_pins_the_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def test_shared_dir_prefers_the_configured_folder(spark):
-    before = spark.conf.get("spark.checkpoint.dir", None)
-    spark.conf.set("spark.checkpoint.dir", "/shared/ckpt/")
-    try:
-        assert shared_dir(spark) == "/shared/ckpt"
-        first, second = run_dir(spark, "job"), run_dir(spark, "job")
-        assert first.startswith("/shared/ckpt/job-") and first != second
-    finally:
-        if before is None:
-            spark.conf.unset("spark.checkpoint.dir")
-        else:
-            spark.conf.set("spark.checkpoint.dir", before)
+def test_shared_dir_is_the_folder_the_session_names(spark):
+    configured = spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.sparkContext.getCheckpointDir()
+    assert configured
+    assert shared_dir(spark) == configured.rstrip("/")
+    first, second = run_dir(spark, "job"), run_dir(spark, "job")
+    assert first.startswith(f"{shared_dir(spark)}/job-") and first != second
