@@ -22,17 +22,18 @@ def _read(name: str) -> str:
     return (_HERE / name).read_text()
 
 
+def compose(body: str) -> str:
+    """Complete DuckDB SQL for one query body over the shared views."""
+    prelude = _read(_PRELUDE).rstrip().rstrip(";")
+    body = body.strip().rstrip(";")
+    if not any(name in body for name in _PRELUDE_VIEWS):
+        return body
+    if body.startswith("WITH"):
+        return f"{prelude},\n{body.removeprefix('WITH').strip()}"
+    return f"{prelude}\n{body}"
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> complete DuckDB SQL."""
-    prelude = _read(_PRELUDE).rstrip().rstrip(";")
-    out = {}
-    for path in sorted(_HERE.glob("*.sql")):
-        if path.name == _PRELUDE:
-            continue
-        body = path.read_text().strip().rstrip(";")
-        if any(name in body for name in _PRELUDE_VIEWS):
-            out[path.stem] = f"{prelude},\n{body.removeprefix('WITH').strip()}" \
-                if body.startswith("WITH") else f"{prelude}\n{body}"
-        else:
-            out[path.stem] = body
-    return out
+    return {path.stem: compose(path.read_text())
+            for path in sorted(_HERE.glob("*.sql")) if path.name != _PRELUDE}
