@@ -17,7 +17,9 @@ from pagecast.llm import (
     language,
     line_templates,
     mixing,
+    near_duplicates,
     secrets,
+    substrings,
     token_counts,
     vector_search,
 )
@@ -107,3 +109,14 @@ def documents_without_templates(spark: SparkSession, data_dir: str) -> DataFrame
     """Every document without the lines that recur across documents."""
     cleaned = line_templates.drop_recurring_lines(_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones have."""
+    left = substrings.remove_repeats(_documents(spark, data_dir))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of every document, and its number of links."""
+    return near_duplicates.near_duplicates(_documents(spark, data_dir)).drop("row", "class")
