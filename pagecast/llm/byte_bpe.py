@@ -3,8 +3,13 @@
 Texts split into words by the vocabulary's pattern, and equal words get equal
 tokens.  So each block of texts lists its distinct words once; Spark's
 higher-order functions merge these words' bytes, and the ids are put back in
-the order of the text.  All three steps run in one stage: nothing is
-shuffled, and no table of all words is held anywhere.
+the order of the text.  All steps run in one stage: no text is shuffled, and no
+table of all words is held anywhere.
+
+Most words of a text are common ones.  The distinct words of at most
+COMMON_FROM_DOCS documents are merged once, in the same way, and their ids sent
+to all tasks, so that blocks merge only the words that are missing there.  This
+saves time and has no effect on the result.
 
 The merge is a fold over a word.  Its state is the list of places where the
 tokens start, at first every byte.  Each step looks up the rank of every two
@@ -15,7 +20,7 @@ map would walk through all of it).  Bytes are written in hex, two digits each.
 
 The fold looks at the whole word in each step, so the few words beyond
 MAX_FOLD_BYTES (such as a page of letters without a space) are merged in the
-split step, with a heap.
+splitting step, with a heap.
 
 Token ids are packed as little-endian unsigned 32-bit integers.  Null and
 empty texts have no tokens.
@@ -28,24 +33,27 @@ import heapq
 import json
 import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 #: Splits texts into the words that are encoded separately.
 WORD_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"""
                 r"""| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-BLOCK_CHARS = 32_000_000
+BLOCK_BYTES = 8_000_000
+COMMON_FROM_DOCS = 20_000
 MAX_FOLD_BYTES = 64
 
 _MAPS = 1 << 15
 _PLACES = 1 << 20  # a rank times this, plus a place in the word, is one number
 
-_BLOCK_TYPE = "array<struct<word:binary,ids:array<int>>>"
+_WORDS_TYPE = "struct<word:binary,ids:array<int>>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -117,78 +125,110 @@ def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[i:ends[i]]] for i in range(size) if alive[i]]
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first asked for."""
+@dataclass
+class _Common:
+    """Words whose ids are known: the words, all ids in a row, and ids per word."""
+
+    words: pa.Array
+    ids: np.ndarray
+    sizes: np.ndarray
+
+
+def split_words(text: Column, pattern: str = WORD_PATTERN) -> Column:
+    """The words of a text in order; (?U) makes white space that of Unicode."""
+    return F.regexp_extract_all(text, F.lit(f"(?U){pattern}"), F.lit(0))
+
+
+def _to_merge(words: pa.Array, ranks: dict[bytes, int]) -> pa.Array:
+    """Words for the fold; long ones come with their ids instead."""
+    long = np.flatnonzero(pc.greater(pc.binary_length(words), MAX_FOLD_BYTES)
+                          .to_numpy(zero_copy_only=False))
+    ids: list[list[int] | None] = [None] * len(words)
+    for i in long:
+        ids[i] = merge_long_word(words[int(i)].as_py(), ranks)
+    return pa.StructArray.from_arrays(
+        [words, pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray, picked: np.ndarray) -> np.ndarray:
+    """The lists number ``picked``, in a row; lists lie in ``values`` by ``sizes``."""
+    n = sizes[picked]
+    shift = (np.cumsum(sizes) - sizes)[picked] - (np.cumsum(n) - n)
+    return values[np.repeat(shift, n) + np.arange(n.sum())]
 
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        return number
+
+def _common_words(rows: DataFrame, merged: Callable[[Column], Column]) -> _Common:
+    """The short words of at most about COMMON_FROM_DOCS documents, picked by a hash."""
+    share = max(1, -(-rows.count() // COMMON_FROM_DOCS))
+    words = (rows.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
+             .select(F.explode(split_words(F.col("text"))).alias("word")).distinct()
+             .select(F.col("word").cast("binary").alias("word"))
+             .where(F.length("word") <= MAX_FOLD_BYTES))
+    found = words.select("word", merged(F.col("word")).alias("ids")).toArrow().combine_chunks()
+    if not found.num_rows:
+        return _Common(pa.array([], pa.binary()), np.zeros(0, "<u4"), np.zeros(0, np.int64))
+    ids = found["ids"].combine_chunks()
+    return _Common(found["word"].combine_chunks(), ids.flatten().to_numpy().astype("<u4"),
+                   ids.value_lengths().to_numpy().astype(np.int64))
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
                  text_col: str = "text", pattern: str = WORD_PATTERN) -> DataFrame:
     """The id column and ``token_ids`` (packed) of each row."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    context = docs.sparkSession.sparkContext
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_field = StructField("id", rows.schema["id"].dataType)
-    spark_type = id_field.dataType.simpleString()
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import regex
-
-        find = regex.compile(pattern).findall
-        numbers, ids, places, held = _Numbers(), [], [], 0
-
-        def block() -> pa.RecordBatch:
-            coded = (word.encode() for word in numbers)
-            words = [{"word": word} if len(word) <= MAX_FOLD_BYTES
-                     else {"ids": merge_long_word(word, shared.value)} for word in coded]
-            word_type = pa.struct([("word", pa.binary()), ("ids", pa.list_(pa.int32()))])
-            return pa.RecordBatch.from_arrays(
-                [pa.array([x], pa.list_(t)) for x, t in (
-                    (ids, id_type), (places, pa.binary()), (words, word_type))],
-                ["ids", "places", "words"])
+    rank_of = rank_lookup(ranks)
+    shared = context.broadcast((ranks, _common_words(rows, lambda w: merge_word(w, rank_of))))
 
-        id_type = None
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks of ids, word numbers per text, and the words that are not common."""
+        ranks, common = shared.value
         for batch in batches:
-            id_type = batch.schema.field("id").type
-            for row_id, text in zip(batch["id"].to_pylist(), batch["text"]):
-                plain = text.as_py() or ""
-                ids.append(row_id)
-                places.append(np.array([numbers[w] for w in find(plain)], np.int32).tobytes())
-                held += len(plain)
-                if held >= BLOCK_CHARS:
-                    yield block()
-                    numbers, ids, places, held = _Numbers(), [], [], 0
-        if ids:
-            yield block()
+            sizes = np.array(batch["n_bytes"], np.int64)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_BYTES, prepend=0))
+            for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
+                if start == end:
+                    continue
+                block = batch.slice(start, end - start)
+                coded = block["words"].flatten().cast(pa.binary()).dictionary_encode()
+                known = pc.index_in(coded.dictionary, value_set=common.words)
+                numbers = np.array(known.fill_null(-1), np.int64)
+                missing = np.flatnonzero(numbers < 0)
+                numbers[missing] = len(common.words) + np.arange(len(missing))
+                places = numbers[np.array(coded.indices, np.int64)].astype(np.int32)
+                ends = np.cumsum(np.array(block["words"].value_lengths(), np.int64))
+                new_words = _to_merge(coded.dictionary.take(pa.array(missing)), ranks)
+                yield pa.RecordBatch.from_arrays([
+                    pa.ListArray.from_arrays(pa.array([0, len(block)], pa.int32()), block["id"]),
+                    pa.array([places.tobytes()], pa.binary()), pa.array([ends.tolist()]),
+                    pa.ListArray.from_arrays(pa.array([0, len(new_words)], pa.int32()), new_words),
+                ], ["ids", "places", "ends", "words"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Token ids per text, from the ids of common and newly merged words."""
+        _, common = shared.value
         for batch in batches:
             for row in range(batch.num_rows):
-                words = batch["coded"][row].values
-                tokens = words.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-                sizes = words.value_lengths().to_numpy(zero_copy_only=False)
-                firsts = np.cumsum(sizes) - sizes
-                packed = []
-                for places in batch["places"][row].values:
-                    at = np.frombuffer(places.as_py(), np.int32)
-                    n = sizes[at]
-                    before = np.cumsum(n) - n
-                    packed.append(tokens[np.repeat(firsts[at] - before, n)
-                                         + np.arange(n.sum())].tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [batch["ids"][row].values, pa.array(packed, pa.binary())],
-                    ["id", "token_ids"])
-
-    rank_of = rank_lookup(ranks)
-    blocks = rows.mapInArrow(
-        split, f"ids array<{spark_type}>, places array<binary>, words {_BLOCK_TYPE}")
-    coded = blocks.select("ids", "places", F.transform(
-        "words", lambda w: F.coalesce(w["ids"], merge_word(w["word"], rank_of))).alias("coded"))
-    return coded.mapInArrow(join, StructType([
-        id_field, StructField("token_ids", coded.schema["places"].dataType.elementType),
-    ])).withColumnRenamed("id", id_col)
+                merged = batch["merged"][row].values
+                tokens = np.append(common.ids, merged.flatten().to_numpy().astype("<u4"))
+                sizes = np.append(common.sizes, merged.value_lengths().to_numpy())
+                places = np.frombuffer(batch["places"][row].as_buffer(), np.int32)
+                ends = np.append(0, np.cumsum(sizes[places]))[np.array(batch["ends"][row].values)]
+                packed = _lists(tokens, sizes, places).tobytes()
+                yield pa.RecordBatch.from_arrays([
+                    batch["ids"][row].values,
+                    pa.array([packed[4 * a:4 * b] for a, b in zip([0, *ends], ends)], pa.binary()),
+                ], ["id", "token_ids"])
+
+    id_type = id_field.dataType.simpleString()
+    blocks = rows.select("id", F.octet_length("text").alias("n_bytes"),
+                         split_words(F.col("text"), pattern).alias("words")).mapInArrow(
+        number, f"ids array<{id_type}>, places binary, ends array<long>, words array<{_WORDS_TYPE}>")
+    merged = blocks.select("ids", "places", "ends", F.transform(
+        "words", lambda w: F.coalesce(w["ids"], merge_word(w["word"], rank_of))).alias("merged"))
+    return merged.mapInArrow(join, StructType([
+        id_field, StructField("token_ids", BinaryType())])).withColumnRenamed("id", id_col)
 
 
 def decode_tokens(spark: SparkSession, token_ids: Column, ranks: dict[bytes, int]) -> Column:
