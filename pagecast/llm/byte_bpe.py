@@ -42,6 +42,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from pagecast.llm.batches import limit_batch_bytes
+
 #: Splits texts into the words that are encoded separately.
 WORD_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"""
                 r"""| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -175,7 +177,7 @@ def _common_words(rows: DataFrame, merged: Callable[[Column], Column]) -> _Commo
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
                  text_col: str = "text", pattern: str = WORD_PATTERN) -> DataFrame:
     """The id column and ``token_ids`` (packed) of each row."""
-    context = docs.sparkSession.sparkContext
+    context = limit_batch_bytes(docs.sparkSession).sparkContext
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_field = StructField("id", rows.schema["id"].dataType)
     rank_of = rank_lookup(ranks)

@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagecast.llm.batches import limit_batch_bytes
+
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 20.0
@@ -191,6 +193,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text",
     a language are left out.
     """
 
+    limit_batch_bytes(labelled.sparkSession)
+
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}
         for frame in frames:
@@ -219,7 +223,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text",
 
 def identify_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """Struct of lang, score and labelled spans for each text."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = limit_batch_bytes(spark).sparkContext.broadcast(model)
 
     @F.arrow_udf(RESULT_TYPE)
     def identify(texts: pa.Array) -> pa.Array:

@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagecast.llm.batches import limit_batch_bytes
 from pagecast.llm.components import connected_components
 from pagecast.llm.word_hashes import Words, mix_bits, text_batches
 from pagecast.session import shared_dir
@@ -123,7 +124,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     class_id is the least id in the class (ids may repeat); n_links counts the
     links found between the row's text and different ones.
     """
-    shared_dir(docs.sparkSession)
+    shared_dir(limit_batch_bytes(docs.sparkSession))
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), row_hash(id_col, text_col).alias("row"),
                        text.alias("text"))

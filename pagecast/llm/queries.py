@@ -23,11 +23,13 @@ from pagecast.llm import (
     token_counts,
     vector_search,
 )
+from pagecast.llm.batches import limit_batch_bytes
 
 TOKEN_LIMIT = 4096
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_batch_bytes(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 

@@ -30,6 +30,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagecast.llm.batches import limit_batch_bytes
 from pagecast.llm.word_hashes import Words, mix_bits, text_batches
 from pagecast.session import shared_dir
 
@@ -106,7 +107,7 @@ def _without(texts: pa.Array, repeats: pa.Array) -> pa.Array:
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Id, n_words, n_removed and the text that is left of each document."""
-    shared_dir(docs.sparkSession)
+    shared_dir(limit_batch_bytes(docs.sparkSession))
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("doc"),

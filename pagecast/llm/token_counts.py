@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from pagecast.llm.batches import limit_batch_bytes
+
 SEGMENT_CHARS = 2_000
 BATCH_CHARS = 500_000
 
@@ -74,7 +76,7 @@ def token_counter(spark: SparkSession, model_path: str) -> Callable[[str], Colum
     not depend on the data), so they need no copy of it.
     """
     with open(model_path, "rb") as file:
-        model = spark.sparkContext.broadcast(file.read())
+        model = limit_batch_bytes(spark).sparkContext.broadcast(file.read())
     loaded: dict[str, object] = {}
 
     @F.arrow_udf("long")
