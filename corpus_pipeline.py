@@ -73,11 +73,10 @@ def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
     keyed = docs.select(F.struct("doc_id", F.sha2("text", 256).alias("sha256")).alias("doc"), "text")
-    coded = byte_bpe.encode_texts(keyed, ranks, id_col="doc")
-    decoded = byte_bpe.decode_tokens(spark, F.col("token_ids"), ranks)
+    coded = byte_bpe.encode_texts(keyed, ranks, id_col="doc", decode=True)
     return coded.select(
         "doc.doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
-        (F.sha2(decoded, 256) == F.coalesce("doc.sha256", F.sha2(F.lit(""), 256))).alias("decodes"))
+        (F.sha2("decoded", 256) == F.coalesce("doc.sha256", F.sha2(F.lit(""), 256))).alias("decodes"))
 
 
 STAGES = [

@@ -175,8 +175,13 @@ def _common_words(rows: DataFrame, merged: Callable[[Column], Column]) -> _Commo
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
-                 text_col: str = "text", pattern: str = WORD_PATTERN) -> DataFrame:
-    """The id column and ``token_ids`` (packed) of each row."""
+                 text_col: str = "text", pattern: str = WORD_PATTERN,
+                 decode: bool = False) -> DataFrame:
+    """The id column and ``token_ids`` (packed) of each row.
+
+    With ``decode``, also ``decoded``: the bytes that the ids stand for.  That
+    saves a Python worker per task against :func:`decode_tokens` afterwards.
+    """
     context = limit_batch_bytes(docs.sparkSession).sparkContext
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_field = StructField("id", rows.schema["id"].dataType)
@@ -209,7 +214,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Token ids per text, from the ids of common and newly merged words."""
-        _, common = shared.value
+        ranks, common = shared.value
+        pieces = token_bytes(ranks) if decode else {}
         for batch in batches:
             for row in range(batch.num_rows):
                 merged = batch["merged"][row].values
@@ -218,10 +224,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
                 places = np.frombuffer(batch["places"][row].as_buffer(), np.int32)
                 ends = np.append(0, np.cumsum(sizes[places]))[np.array(batch["ends"][row].values)]
                 packed = _lists(tokens, sizes, places).tobytes()
-                yield pa.RecordBatch.from_arrays([
-                    batch["ids"][row].values,
-                    pa.array([packed[4 * a:4 * b] for a, b in zip([0, *ends], ends)], pa.binary()),
-                ], ["id", "token_ids"])
+                texts = [packed[4 * a:4 * b] for a, b in zip([0, *ends], ends)]
+                columns = {"id": batch["ids"][row].values, "token_ids": pa.array(texts, pa.binary())}
+                if decode:
+                    columns["decoded"] = pa.array(
+                        (join_pieces(ids, pieces) for ids in texts), pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
     id_type = id_field.dataType.simpleString()
     blocks = rows.select("id", F.octet_length("text").alias("n_bytes"),
@@ -229,19 +237,29 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
         number, f"ids array<{id_type}>, places binary, ends array<long>, words array<{_WORDS_TYPE}>")
     merged = blocks.select("ids", "places", "ends", F.transform(
         "words", lambda w: F.coalesce(w["ids"], merge_word(w["word"], rank_of))).alias("merged"))
+    results = ["token_ids", "decoded"] if decode else ["token_ids"]
     return merged.mapInArrow(join, StructType([
-        id_field, StructField("token_ids", BinaryType())])).withColumnRenamed("id", id_col)
+        id_field, *[StructField(name, BinaryType()) for name in results]
+    ])).withColumnRenamed("id", id_col)
+
+
+def token_bytes(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    """The bytes of each token id."""
+    return {rank: token for token, rank in ranks.items()}
+
+
+def join_pieces(token_ids: bytes, pieces: dict[int, bytes]) -> bytes:
+    """Concatenate the bytes of packed token ids."""
+    return b"".join(map(pieces.__getitem__, np.frombuffer(token_ids, "<u4").tolist()))
 
 
 def decode_tokens(spark: SparkSession, token_ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes (binary) that packed token ids stand for."""
-    shared = spark.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    shared = spark.sparkContext.broadcast(token_bytes(ranks))
 
     @F.arrow_udf("binary")
     def decode(packed: pa.Array) -> pa.Array:
-        token = shared.value.__getitem__
-        return pa.array([
-            None if ids is None else b"".join(map(token, np.frombuffer(ids, "<u4").tolist()))
-            for ids in packed.to_pylist()], pa.binary())
+        return pa.array([None if ids is None else join_pieces(ids, shared.value)
+                         for ids in packed.to_pylist()], pa.binary())
 
     return decode(token_ids)

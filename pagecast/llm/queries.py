@@ -87,12 +87,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and hash both."""
     ranks = byte_bpe.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
-    coded = byte_bpe.encode_texts(_documents(spark, data_dir), ranks)
+    coded = byte_bpe.encode_texts(_documents(spark, data_dir), ranks, decode=True)
     return coded.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_tokens(spark, F.col("token_ids"), ranks), 256)
-        .alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
