@@ -109,10 +109,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Id, n_words, n_removed and the text that is left of each document."""
     shared_dir(limit_batch_bytes(docs.sparkSession))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("doc"),
-        F.xxhash64(F.col(id_col), text).alias("row"), text.alias("text"))
-    stretches = rows.select("doc", "row", "text").mapInPandas(
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("row"),
+                       text.alias("text"))
+    doc = F.coalesce(F.col("id").cast("long"), F.lit(_LAST_ID)).alias("doc")
+    stretches = rows.select(doc, "row", "text").mapInPandas(
         _find_stretches, "anchor long, whole long, first int, last int, doc long, row long")
 
     shared = (stretches.groupBy("anchor").agg(F.min("doc").alias("least"), F.max("doc").alias("most"))
@@ -128,7 +128,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     open_ends = (held.where("holder = doc").join(several, "anchor", "left_semi")
                  .groupBy("row").agg(F.collect_list(F.struct("first", "last", "anchor"))
                                      .alias("stretches")))
-    windows = (rows.select("doc", "row", "text").join(open_ends, "row")
+    # The last join below needs the same columns by the same key, so Spark
+    # shuffles the texts once for both.
+    windows = (rows.join(open_ends, "row").select(doc, "row", "text", "stretches")
                .mapInPandas(_find_windows, "anchor long, window long, doc long, row long, first int"))
     holders = (windows.groupBy("anchor", "window")
                .agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least < most"))
