@@ -10,8 +10,9 @@ of THRESHOLD or more.
 3. Nodes of a bucket are first compared with its least and its greatest node
    only, and verified on their full sets.  In a bucket of near copies this
    links them all at the cost of two pairs each.
-4. Only nodes of one bucket that are still in different groups are then
-   compared with each other.
+4. Nodes of a bucket that are still outside its largest group are compared with
+   all its nodes, block by block.  A task gets two blocks of sets and returns
+   one link for each node and group that it finds.
 
 So links that cannot join two groups are left out, and no bucket of similar
 texts is expanded into all pairs.  A class holds all documents connected by
@@ -39,6 +40,7 @@ NGRAM = 5
 THRESHOLD = 0.8
 TARGET_RECALL = 0.999
 MAX_HASHES = 64
+BLOCK_NODES = 64
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -102,6 +104,56 @@ def _similar(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.loc[keep, ["a", "b"]]
 
 
+def _common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all pairs of two lists of sets."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for part in np.array_split(shared, -(-len(shared) // 16_384)) if len(shared) else ():
+        a, b = (np.stack([np.isin(part, x, assume_unique=True) for x in side]).astype(np.float32)
+                for side in (left, right))
+        counts += a @ b.T
+    return counts
+
+
+def _links_between_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for row in frame.itertuples():
+            left, right = ([np.frombuffer(x, np.uint64) for x in side]
+                           for side in (row.apart_ngrams, row.all_ngrams))
+            common = _common_counts(left, right)
+            sizes = np.array([len(x) for x in left])[:, None] + [len(x) for x in right]
+            similar = common >= THRESHOLD * (sizes - common)
+            similar &= row.apart_groups[:, None] != row.all_groups
+            i, j = np.nonzero(similar)
+            yield pd.DataFrame({"a": row.apart_nodes[i], "b": row.all_nodes[j],
+                                "group": row.all_groups[j]}).drop_duplicates(["a", "group"])[["a", "b"]]
+
+
+def _links_between_groups(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links from nodes outside the largest group of their bucket to other groups in it.
+
+    ``placed`` has rows (bucket, node, component).
+    """
+    groups = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    mixed = (groups.groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"),
+        F.ceil(F.sum("n") / BLOCK_NODES).alias("blocks")).where("groups > 1"))
+    members = (placed.join(mixed, "bucket").join(sets, "node")
+               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))))
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        listed = rows.groupBy("bucket", "block").agg(
+            F.collect_list(F.struct("node", "component", "ngrams")).alias("nodes"))
+        return listed.select("bucket", F.col("nodes.node").alias(f"{name}_nodes"),
+                             F.col("nodes.component").alias(f"{name}_groups"),
+                             F.col("nodes.ngrams").alias(f"{name}_ngrams"))
+
+    apart = blocks(members.where("component <> largest.component"), "apart")
+    return (apart.join(blocks(members, "all"), "bucket").drop("bucket")
+            .mapInPandas(_links_between_blocks, "a long, b long")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes that reach the threshold on their full sets."""
     pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -146,13 +198,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(links)
     placed = (met.select("bucket", "node").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x < y").select("bucket"))
-    apart = placed.join(mixed, "bucket").checkpoint()
-    rest = (apart.alias("p").join(apart.alias("q"), "bucket")
-            .where("p.component < q.component")
-            .select(F.col("p.node").alias("a"), F.col("q.node").alias("b")))
-    more = _verified(rest, sets).checkpoint()
+    more = _links_between_groups(placed, sets).checkpoint()
 
     links = links.union(more).distinct()
     degrees = (links.select(F.explode(F.array("a", "b")).alias("node"))
