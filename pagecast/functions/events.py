@@ -42,7 +42,8 @@ def payload_text(line: Column) -> Column:
 def parse_payload(line: Column) -> Column:
     """The payload as a struct of the fields the jobs read."""
     return F.from_json(payload_text(line), PAYLOAD_SCHEMA,
-                       {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+                       {"columnNameOfCorruptRecord": CORRUPT_FIELD,
+                        "allowSingleQuotes": "false"})
 
 
 def _fields_present(e: Column) -> Column:

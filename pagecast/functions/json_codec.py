@@ -27,9 +27,11 @@ def decode_json_string(value: Column) -> Column:
 
     Gives null when the bytes are anything else: a number, an object, two
     strings, an unterminated string, or JSON null.  Wrapping the text in
-    brackets lets the strict array parser reject trailing content.
+    brackets lets the strict array parser reject trailing content, unless that
+    content closes the array itself; a bare quote before a bracket shows it.
     """
     text = value.cast("string")
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
     is_string = F.ltrim(text).startswith('"')
-    return F.when(is_string & (F.size(parsed) == 1), F.element_at(parsed, 1))
+    closes_array = F.ltrim(text).rlike(r'^.(?s:.*?)(?<!\\)(?:\\\\)*"\s*\]')
+    return F.when(is_string & ~closes_array & (F.size(parsed) == 1), F.element_at(parsed, 1))

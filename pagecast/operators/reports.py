@@ -144,16 +144,13 @@ def _titles(rows: DataFrame, top: DataFrame, join_keys: list[str]) -> DataFrame:
 def top_creators(first: DataFrame, as_of: str | dt.datetime, k: int = TOP_K) -> DataFrame:
     """The k users with most events in the span, with their sorted titles.
 
-    Counts and titles come from one aggregation over the span, so the first
-    deliveries are computed once; the per-partition group limit then drops
-    every user outside a partition's top k before the shuffle.
+    Users are ranked by their counts alone; titles are gathered for the k
+    ranked users only.
     """
-    per_user = (in_span(first, as_of).groupBy("user_id", "user_text")
-                .agg(F.count(F.lit(1)).alias("pages_created"),
-                     F.collect_list("page_title").alias("_titles")))
-    return rank_top(per_user, k).select(
-        F.col("rank").cast("int"), "user_id", "user_text", "pages_created",
-        F.sort_array("_titles").alias("page_titles"))
+    rows = in_span(first, as_of)
+    counts = rows.groupBy("user_id", "user_text").agg(F.count(F.lit(1)).alias("pages_created"))
+    top = rank_top(counts, k).withColumn("rank", F.col("rank").cast("int"))
+    return _titles(rows, top, ["user_id", "user_text"])
 
 
 def top_creators_literal(reports: DataFrame, as_of: str | dt.datetime,

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagecast.operators import lookups
+from pagecast.operators import dedup, lookups
 from pagecast.plans.common import (
     DOMAIN,
     PAGE_ID,
     RANGE_FROM,
     RANGE_TO,
     USER_ID,
-    first_events,
     keyed_table,
+    valid_events,
 )
 
 
@@ -49,7 +49,9 @@ def user_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_users(spark: SparkSession, data_dir: str, start: str = RANGE_FROM,
                  end: str = RANGE_TO) -> DataFrame:
     """Users active in a time range with their event counts."""
-    first = first_events(spark, data_dir, ("report_id", "created_at", "user_id", "user_text"))
+    # Deliveries of one event share its time, so the range is cut out first.
+    first = dedup.first_deliveries(lookups.in_range(valid_events(spark, data_dir), start, end),
+                                   ("report_id", "created_at", "user_id", "user_text"))
     return lookups.active_users(first, start, end)
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pagecast.operators import reports
+from pagecast.operators import dedup, reports
 from pagecast.plans import jobs
-from pagecast.plans.common import AS_OF, first_events, literal_reports
+from pagecast.plans.common import AS_OF, literal_reports, valid_events
+from pagecast.schemas import PAGE_EVENT_COLUMNS
 from pagecast.session import run_dir
 from pagecast.sources import sinks
 
@@ -14,24 +17,33 @@ _SLOT_COLUMNS = ("report_id", "created_at", "domain", "user_is_bot")
 _TOP_COLUMNS = ("report_id", "created_at", "user_id", "user_text", "page_title")
 
 
+def _span_events(spark: SparkSession, data_dir: str, as_of: str,
+                 columns: Sequence[str]) -> DataFrame:
+    """First deliveries in the report span.  All deliveries of an event carry
+    the same event time, so the span is cut out before they are compared."""
+    events = reports.in_span(valid_events(spark, data_dir), as_of)
+    return dedup.first_deliveries(events, columns)
+
+
 def hourly_domain_pages(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Pages per domain in each of the six whole hours before ``as_of``."""
-    return reports.hourly_domain_pages(first_events(spark, data_dir, _SLOT_COLUMNS), as_of)
+    return reports.hourly_domain_pages(
+        _span_events(spark, data_dir, as_of, _SLOT_COLUMNS), as_of)
 
 
 def hourly_bot_pages(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Bot-created pages per domain in each of the six whole hours."""
-    return reports.hourly_bot_pages(first_events(spark, data_dir, _SLOT_COLUMNS), as_of)
+    return reports.hourly_bot_pages(_span_events(spark, data_dir, as_of, _SLOT_COLUMNS), as_of)
 
 
 def bot_pages_total(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Bot-created pages per domain over the whole six-hour span."""
-    return reports.bot_pages_total(first_events(spark, data_dir, _SLOT_COLUMNS), as_of)
+    return reports.bot_pages_total(_span_events(spark, data_dir, as_of, _SLOT_COLUMNS), as_of)
 
 
 def top_creators(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The 20 most active creators of the span, with their titles."""
-    return reports.top_creators(first_events(spark, data_dir, _TOP_COLUMNS), as_of)
+    return reports.top_creators(_span_events(spark, data_dir, as_of, _TOP_COLUMNS), as_of)
 
 
 def hourly_domain_pages_literal(spark: SparkSession, data_dir: str,
@@ -56,6 +68,7 @@ def refresh_reports(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> D
     """Run the hourly refresh into a fresh snapshot folder and return the
     stored snapshot rows (report, id, entry)."""
     path = f"{run_dir(spark, 'refresh')}/snapshots"
-    jobs.refresh_reports(spark, first_events(spark, data_dir), as_of, path)
+    events = _span_events(spark, data_dir, as_of, PAGE_EVENT_COLUMNS)
+    jobs.refresh_reports(spark, events, as_of, path)
     return (spark.read.schema(sinks.SNAPSHOT_SCHEMA).parquet(path)
             .select("report", "id", "entry"))

@@ -39,34 +39,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread_splits(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer input splits than task slots over all slots.
-
-    Parquet splits at row-group boundaries, so a small log in one or two
-    large row groups would be parsed by one or two tasks while the others
-    idle.  Such a scan is redistributed round-robin before the JSON parse,
-    its dominant cost.  A large log already has more splits than slots and
-    is read as it is, without a shuffle.
-    """
-    try:
-        slots = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError):
-        # Sessions without RDD access (Spark Connect) read the scan as it is.
-        return df
-    if splits < slots:
-        return df.repartition(slots)
-    return df
+def _spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    return df.repartition(partitions) if partitions else df
+
 
+def read_log(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """The message log.
 
-def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message log, spread over all task slots when it has few splits."""
-    return spread_splits(spark, read_table(spark, data_dir, PAGE_CREATE_LOG))
+    ``partitions`` deals the rows out anew before they are parsed.  That pays
+    only for a small log in very few row groups; a large one would be shuffled.
+    """
+    return _spread(read_table(spark, data_dir, PAGE_CREATE_LOG), partitions)
 
 
-def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Captured feed lines, spread over all task slots when they have few splits."""
-    return spread_splits(spark, read_table(spark, data_dir, FEED_LINES))
+def read_feed_lines(spark: SparkSession, data_dir: str,
+                    partitions: int | None = None) -> DataFrame:
+    """Captured feed lines; ``partitions`` as for :func:`read_log`."""
+    return _spread(read_table(spark, data_dir, FEED_LINES), partitions)
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,6 @@ from pagecast.sources import sinks
 from pagecast.sources.log import FEED_LINES, PAGE_CREATE_LOG, stream_feed_text, stream_files
 
 LATENESS = "1 hour"
-_LATENESS_MS = 3_600_000
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -126,13 +125,13 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str,
 def refresh_on_new_hour(spark: SparkSession, out_dir: str, snapshot_path: str,
                         as_of: str) -> bool:
     """Refresh the stored reports as of the whole hour ``as_of``
-    (``yyyy-MM-dd HH:00:00``) unless that hour was refreshed already; the
-    refreshed hours are kept beside the tables so a restarted or replayed
+    (``yyyy-MM-dd HH:00:00``) unless that hour or a later one was refreshed
+    already, so late batches never bring back older reports; the refreshed hours are kept beside the tables so a restarted or replayed
     stream refreshes each hour once."""
     hour = to_datetime(as_of)
     marker = f"{out_dir.rstrip('/')}/refreshed"
     try:
-        done = spark.read.parquet(marker).where(F.col("as_of") == F.lit(as_of)).count() > 0
+        done = spark.read.parquet(marker).where(F.col("as_of") >= F.lit(as_of)).count() > 0
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
@@ -228,13 +227,12 @@ def dedup_stream(events: DataFrame, buckets: int = DEDUP_BUCKETS) -> DataFrame:
     """
     order = list(WRITE_ORDER)
     columns = list(PAGE_EVENT_COLUMNS)
-    lateness_ms = _LATENESS_MS
 
     # Defined here so that it is shipped to the workers by value.
     def first_copies(key, batches, state):
         watermark = state.getCurrentWatermarkMs()
         seen = dict(zip(*state.get)) if state.exists else {}
-        seen = {i: t for i, t in seen.items() if t + lateness_ms >= watermark}
+        seen = {i: t for i, t in seen.items() if t >= watermark}
         frames = [] if state.hasTimedOut else [f for f in batches if len(f)]
         fresh = None
         if frames:
@@ -246,7 +244,7 @@ def dedup_stream(events: DataFrame, buckets: int = DEDUP_BUCKETS) -> DataFrame:
             seen.update(zip(fresh["report_id"].tolist(), arrivals.tolist()))
         if seen:
             state.update((list(seen.keys()), list(seen.values())))
-            state.setTimeoutTimestamp(max(seen.values()) + lateness_ms + 1)
+            state.setTimeoutTimestamp(max(watermark, *seen.values()) + 1)
         elif state.exists:
             state.remove()
         if fresh is not None and len(fresh):

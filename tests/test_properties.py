@@ -1,18 +1,19 @@
-"""Property tests: the message codec round-trips any text, and scans are
-spread only when they have fewer splits than task slots."""
+"""Property tests: the message codec round-trips any text and
+nothing else, response pages keep their order, estimates keep their bound."""
 
 from __future__ import annotations
 
 import json
-import uuid
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pagecast.functions.json_codec import decode_json_string, encode_json_string
-from pagecast.session import shared_dir
-from pagecast.sources.log import spread_splits
+from pagecast.operators.approx import approx_domain_page_counts
+from pagecast.operators.serving import paged_bodies
+from pagecast.sources.log import read_log
 
 # Any Unicode text except lone surrogates, which no UTF-8 line can carry.
 TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=200)
@@ -31,12 +32,32 @@ def test_encode_then_decode_is_identity(spark, texts):
         assert row["back"] == row["line"]
 
 
-def test_spread_only_when_splits_are_few(spark):
-    slots = spark.sparkContext.defaultParallelism
-    path = f"{shared_dir(spark)}/splits-{uuid.uuid4().hex}"
-    spark.range(1000).coalesce(1).write.parquet(f"{path}/one")
-    one = spark.read.parquet(f"{path}/one")
-    assert spread_splits(spark, one).rdd.getNumPartitions() == slots
-    spark.range(1000).repartition(slots * 2).write.parquet(f"{path}/many")
-    many = spark.read.option("maxPartitionBytes", "1").parquet(f"{path}/many")
-    assert spread_splits(spark, many) is many
+def test_log_is_dealt_out_only_when_asked(spark, data_root):
+    as_is = read_log(spark, f"{data_root}/sf0.001")
+    assert "Exchange" not in as_is._jdf.queryExecution().executedPlan().toString()
+    assert read_log(spark, f"{data_root}/sf0.001", 3).rdd.getNumPartitions() == 3
+
+
+# Made-up bytes that hold more or less than one JSON string.
+@pytest.mark.parametrize("value", ['"a"] ["b"', '"a" "b"', "'a'", "5", '"a', '"a"]', "null", ""])
+def test_decode_rejects_anything_but_one_string(spark, value):
+    df = spark.createDataFrame([(value.encode(),)], "v binary")
+    assert df.select(decode_json_string(F.col("v")).alias("x")).first()["x"] is None
+
+
+def test_pages_in_order_give_sorted_items(spark):
+    items = spark.range(500).selectExpr(
+        "'all_domains' route", "'' param", "lpad(string((id * 7919) % 500), 4, '0') sort_key",
+        "string((id * 7919) % 500) item")
+    pages = sorted(paged_bodies(items, 7).collect(), key=lambda r: r["page"])
+    assert [i for r in pages for i in json.loads(r["body"])] == list(range(500))
+    assert {r["pages"] for r in pages} == {72} and all(len(json.loads(r["body"])) == 7
+                                                      for r in pages[:-1])
+
+
+def test_distinct_estimates_of_small_groups(spark):
+    rows = (spark.range(3000).selectExpr("string(id) domain", "explode(sequence(0, id % 19)) i")
+            .selectExpr("domain", "concat(domain, '/', i) uri"))
+    off = (approx_domain_page_counts(rows)
+           .where("abs(pages_estimate / (cast(domain as int) % 19 + 1) - 1) > 0.05").count())
+    assert off == 0
