@@ -49,7 +49,7 @@ WORD_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"""
                 r"""| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 BLOCK_BYTES = 8_000_000
-COMMON_FROM_DOCS = 20_000
+COMMON_FROM_DOCS = 8_000
 MAX_FOLD_BYTES = 64
 
 _MAPS = 1 << 15

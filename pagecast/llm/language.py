@@ -88,7 +88,8 @@ def _letters(texts: list[str]) -> _Letters:
                else "".join(c.lower()[0] for c in t) for t in texts]
     points = np.frombuffer(("\n" + "\n".join(lowered) + "\n").encode("utf-32-le", "surrogatepass"),
                            np.uint32)
-    starts = np.cumsum([1] + [len(t) + 1 for t in lowered])[:-1]
+    sizes = np.array([len(t) + 1 for t in lowered])
+    starts = np.cumsum(sizes) - sizes + 1
     script = _script_of()[points]
     chars = np.where(script > 0, points, np.uint32(32))
     at = np.flatnonzero(script)
@@ -96,7 +97,7 @@ def _letters(texts: list[str]) -> _Letters:
              ^ chars[at + 1] * np.uint32(0xC2B2AE3D))
     mixed ^= mixed >> np.uint32(15)
     trigram = (mixed * np.uint32(0x27D4EB2F)) >> np.uint32(16)
-    text = np.searchsorted(starts, at, side="right") - 1
+    text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[at - 1]
     return _Letters(at - starts[text], text, script[at] - 1, trigram, script[at - 1] == 0)
 
 

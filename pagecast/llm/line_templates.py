@@ -1,7 +1,7 @@
 """Drop lines whose template recurs across documents.
 
 Lines are parsed down a tree of fixed depth, as log lines are: first by their
-number of tokens, then by their leading LEADING tokens.  Tokens with a digit
+number of tokens (parted by a space), then by their leading LEADING tokens.  Tokens with a digit
 and everything after the leading tokens are variable fields, so a licence line
 with another year or a greeting with another name at its end has the same
 template.
@@ -12,7 +12,7 @@ a matter for document deduplication.  Two documents count as copies if both
 the least and the greatest hash of their lines agree; a template needs one
 document in two without such a copy among its holders.
 
-Only hashes of lines are shuffled for the counts.  Lines of white space stay
+Only hashes of lines are shuffled for the counts.  Lines of spaces stay
 and count for nothing.  Null texts stay null, and a document of recurring lines
 only keeps its row with an empty text.
 """
@@ -30,10 +30,10 @@ _LINE_BREAK = "\n"
 
 def template(line: Column) -> Column:
     """Hash of a line's place in the tree; null for a line without tokens."""
-    tokens = F.filter(F.split(line, r"\s+"), lambda t: t != "")
-    leading = F.transform(F.slice(tokens, 1, LEADING),
-                          lambda t: F.when(t.rlike("[0-9]"), F.lit("0")).otherwise(t))
-    return F.when(F.size(tokens) > 0, F.xxhash64(F.size(tokens), F.array_join(leading, " ")))
+    tokens = F.split(F.trim(line), " ")
+    leading = F.regexp_replace(F.array_join(F.slice(tokens, 1, LEADING), " "),
+                               r"[^ ]*[0-9][^ ]*", "0")
+    return F.when(leading != "", F.xxhash64(F.size(tokens), leading))
 
 
 def row_key(*columns: str) -> Column:
@@ -64,10 +64,11 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, id_col: str
     kept = F.filter(F.split(text_col, _LINE_BREAK),
                     lambda line, i: ~F.array_contains("_dropped", i))
     joined = docs.join(dropped.withColumnRenamed("doc", "_doc"), key == F.col("_doc"), "left")
+    n_breaks = F.length(text_col) - F.length(F.replace(F.col(text_col), F.lit(_LINE_BREAK), F.lit("")))
     n_dropped = F.coalesce(F.size("_dropped"), F.lit(0))
     return joined.select(
         *[c for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")],
         F.when(F.col("_dropped").isNull(), F.col(text_col))
         .otherwise(F.array_join(kept, _LINE_BREAK)).alias(text_col),
-        F.coalesce(F.size(F.split(text_col, _LINE_BREAK)), F.lit(0)).alias("n_lines"),
+        F.coalesce(n_breaks + 1, F.lit(0)).alias("n_lines"),
         n_dropped.alias("n_dropped"))
