@@ -34,6 +34,7 @@ import json
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -65,19 +66,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
                 for token, rank in (line.split() for line in file if line.strip())}
 
 
-def rank_lookup(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
-    """A column function: bytes in hex to rank, null for bytes that are no token."""
+def with_ranks(ranks: dict[bytes, int],
+               body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``body`` gets a column function: bytes in hex to rank, null for bytes that are no token.
+
+    The literal stands in the plan once, however often ``body`` looks up a rank.
+    """
     maps: list[dict[str, int]] = [{} for _ in range(_MAPS)]
     for token, rank in ranks.items():
         key = token.hex().upper()
         maps[zlib.crc32(key.encode()) % _MAPS][key] = rank
     literal = F.from_json(F.lit(json.dumps(maps)), "array<map<string,bigint>>")
 
-    def rank_of(token: Column) -> Column:
+    def rank_of(table: Column, token: Column) -> Column:
         place = F.crc32(token.cast("binary")).bitwiseAND(_MAPS - 1).cast("int")
-        return F.get(literal, place)[token]
+        return F.get(table, place)[token]
 
-    return rank_of
+    return F.get(F.transform(F.array(literal), lambda table: body(partial(rank_of, table))), F.lit(0))
 
 
 def merge_word(word: Column, rank_of: Callable[[Column], Column]) -> Column:
@@ -185,8 +190,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     context = limit_batch_bytes(docs.sparkSession).sparkContext
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_field = StructField("id", rows.schema["id"].dataType)
-    rank_of = rank_lookup(ranks)
-    shared = context.broadcast((ranks, _common_words(rows, lambda w: merge_word(w, rank_of))))
+    shared = context.broadcast((ranks, _common_words(
+        rows, lambda word: with_ranks(ranks, partial(merge_word, word)))))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Blocks of ids, word numbers per text, and the words that are not common."""
@@ -235,8 +240,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     blocks = rows.select("id", F.octet_length("text").alias("n_bytes"),
                          split_words(F.col("text"), pattern).alias("words")).mapInArrow(
         number, f"ids array<{id_type}>, places binary, ends array<long>, words array<{_WORDS_TYPE}>")
-    merged = blocks.select("ids", "places", "ends", F.transform(
-        "words", lambda w: F.coalesce(w["ids"], merge_word(w["word"], rank_of))).alias("merged"))
+    merged = blocks.select("ids", "places", "ends", with_ranks(
+        ranks, lambda rank_of: F.transform("words", lambda w: F.coalesce(
+            w["ids"], merge_word(w["word"], rank_of)))).alias("merged"))
     results = ["token_ids", "decoded"] if decode else ["token_ids"]
     return merged.mapInArrow(join, StructType([
         id_field, *[StructField(name, BinaryType()) for name in results]

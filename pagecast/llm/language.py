@@ -170,19 +170,19 @@ class LanguageModel:
 
 def _viterbi(words: np.ndarray) -> np.ndarray:
     """The best language per word when each switch costs SWITCH_PENALTY."""
-    total = words[0].copy()
-    came = np.empty(words.shape, np.int32)
-    stay = np.arange(words.shape[1])
-    for t in range(1, len(words)):
-        top = int(total.argmax())
-        switch = total < total[top] - SWITCH_PENALTY
-        came[t] = np.where(switch, top, stay)
-        total = np.where(switch, total[top] - SWITCH_PENALTY, total) + words[t]
-    path = np.empty(len(words), np.int64)
-    path[-1] = total.argmax()
-    for t in range(len(words) - 1, 0, -1):
-        path[t - 1] = came[t, path[t]]
-    return path
+    rows = words.tolist()  # plain numbers: there are few languages a word
+    totals = [rows[0]]
+    for row in rows[1:]:
+        switched = max(totals[-1]) - SWITCH_PENALTY
+        totals.append([(total if total > switched else switched) + score
+                       for total, score in zip(totals[-1], row)])
+    language = totals[-1].index(max(totals[-1]))
+    path = [language]
+    for total in reversed(totals[:-1]):
+        if total[language] <= max(total) - SWITCH_PENALTY:
+            language = total.index(max(total))
+        path.append(language)
+    return np.array(path[::-1])
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text",
