@@ -26,14 +26,15 @@ LEADING = 10
 MIN_DOCS = 5
 
 _LINE_BREAK = "\n"
+_VARIABLE = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*"  # a token with a digit, looked at once
 
 
 def template(line: Column) -> Column:
     """Hash of a line's place in the tree; null for a line without tokens."""
-    tokens = F.split(F.trim(line), " ")
-    leading = F.regexp_replace(F.array_join(F.slice(tokens, 1, LEADING), " "),
-                               r"[^ ]*[0-9][^ ]*", "0")
-    return F.when(leading != "", F.xxhash64(F.size(tokens), leading))
+    line = F.trim(line)
+    n_spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    leading = F.regexp_replace(F.substring_index(line, " ", LEADING), _VARIABLE, "0")
+    return F.when(line != "", F.xxhash64(n_spaces, leading))
 
 
 def row_key(*columns: str) -> Column:
