@@ -87,24 +87,26 @@ def with_ranks(ranks: dict[bytes, int],
 
 def merge_word(word: Column, rank_of: Callable[[Column], Column]) -> Column:
     """Token ids of one word (binary, not empty), by a fold of ranked merges."""
-    digits = F.hex(word)
-
-    def between(start: Column, end: Column) -> Column:
-        return rank_of(F.substring(digits, start, end - start))
-
-    def step(starts: Column, _: Column) -> Column:
-        lowest = F.array_min(F.transform(starts, lambda start, i: (
-            between(start, F.get(starts, i + 2)) * _PLACES + F.get(starts, i + 1))))
-        return F.coalesce(
-            F.array_remove(starts, lowest.bitwiseAND(_PLACES - 1).cast("int")), starts)
-
-    folded = F.aggregate(
-        F.sequence(F.lit(1), F.length(word)),
-        F.sequence(F.lit(1), F.length(digits) + 1, F.lit(2)), step,
-        lambda starts: F.transform(
-            F.slice(starts, F.lit(1), F.size(starts) - 1),
-            lambda start, i: between(start, F.get(starts, i + 1)).cast("int")))
-    whole = F.array_compact(F.array(rank_of(digits).cast("int")))
+    def fold(digits: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return rank_of(F.substring(digits, start, end - start))
+
+        def step(starts: Column, _: Column) -> Column:
+            lowest = F.array_min(F.transform(starts, lambda start, i: (
+                between(start, F.get(starts, i + 2)) * _PLACES + F.get(starts, i + 1))))
+            return F.coalesce(
+                F.array_remove(starts, lowest.bitwiseAND(_PLACES - 1).cast("int")), starts)
+
+        return F.aggregate(
+            F.sequence(F.lit(1), F.length(word)),
+            F.sequence(F.lit(1), F.length(digits) + 1, F.lit(2)), step,
+            lambda starts: F.transform(
+                F.slice(starts, F.lit(1), F.size(starts) - 1),
+                lambda start, i: between(start, F.get(starts, i + 1)).cast("int")))
+
+    whole = F.array_compact(F.array(rank_of(F.hex(word)).cast("int")))
+    # As a lambda's argument, the hex text is made once and not in every look-up.
+    folded = F.get(F.transform(F.array(F.hex(word)), fold), F.lit(0))
     return F.when(F.size(whole) > 0, whole).otherwise(folded)
 
 
