@@ -12,11 +12,11 @@ of THRESHOLD or more.
    links them all at the cost of two pairs each.
 4. Nodes of a bucket that are still outside its largest group are compared with
    all its nodes, block by block.  A task gets two blocks of sets and returns
-   one link for each node and group that it finds.
-
-So links that cannot join two groups are left out, and no bucket of similar
-texts is expanded into all pairs.  A class holds all documents connected by
-links.
+   one link for each node and group that it finds.  Now all groups that a link
+   can join are joined; a class holds all documents connected by links.
+5. Links never leave a class, so the links of a node are counted by comparing all
+   nodes of its class, again block by block.  Only counts are returned, so no
+   class is expanded into rows of pairs.
 
 Texts shorter than NGRAM words have one run, the whole text.  Null texts and
 texts without words are in no class but their own.
@@ -115,14 +115,18 @@ def _common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
     return counts
 
 
+def _similar_pairs(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """Which pairs of two lists of sets reach the threshold."""
+    left, right = ([np.frombuffer(x, np.uint64) for x in side] for side in (left, right))
+    common = _common_counts(left, right)
+    sizes = np.array([len(x) for x in left])[:, None] + [len(x) for x in right]
+    return common >= THRESHOLD * (sizes - common)
+
+
 def _links_between_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for row in frame.itertuples():
-            left, right = ([np.frombuffer(x, np.uint64) for x in side]
-                           for side in (row.apart_ngrams, row.all_ngrams))
-            common = _common_counts(left, right)
-            sizes = np.array([len(x) for x in left])[:, None] + [len(x) for x in right]
-            similar = common >= THRESHOLD * (sizes - common)
+            similar = _similar_pairs(row.apart_ngrams, row.all_ngrams)
             similar &= row.apart_groups[:, None] != row.all_groups
             i, j = np.nonzero(similar)
             yield pd.DataFrame({"a": row.apart_nodes[i], "b": row.all_nodes[j],
@@ -154,6 +158,34 @@ def _links_between_groups(placed: DataFrame, sets: DataFrame) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _count_links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for row in frame.itertuples():
+            similar = _similar_pairs(row.a_ngrams, row.b_ngrams)
+            if row.a_block == row.b_block:
+                yield pd.DataFrame({"node": row.a_nodes, "n_links": similar.sum(axis=1) - 1})
+            else:
+                yield pd.DataFrame({"node": np.append(row.a_nodes, row.b_nodes),
+                                    "n_links": np.append(similar.sum(axis=1), similar.sum(axis=0))})
+
+
+def _link_counts(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows (node, n_links): the similar nodes of each node in its class.
+
+    ``classes`` has rows (node, component).
+    """
+    sizes = classes.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("blocks"))
+    listed = (classes.join(sizes, "component").join(sets, "node")
+              .groupBy("component", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
+              .agg(F.collect_list(F.struct("node", "ngrams")).alias("nodes")))
+    a, b = (listed.select("component", F.col("block").alias(f"{name}_block"),
+                          F.col("nodes.node").alias(f"{name}_nodes"),
+                          F.col("nodes.ngrams").alias(f"{name}_ngrams")) for name in ("a", "b"))
+    return (a.join(b, "component").where("a_block <= b_block").drop("component")
+            .mapInPandas(_count_links, "node long, n_links long")
+            .groupBy("node").agg(F.sum("n_links").alias("n_links")))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes that reach the threshold on their full sets."""
     pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -174,7 +206,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``row`` is :func:`row_hash`; ``class`` is equal in a class and nowhere else.
     class_id is the least id in the class (ids may repeat); n_links counts the
-    links found between the row's text and different ones.
+    links between the row's text and different ones.
     """
     shared_dir(limit_batch_bytes(docs.sparkSession))
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -200,10 +232,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .withColumn("component", F.coalesce("component", "node")))
     more = _links_between_groups(placed, sets).checkpoint()
 
-    links = links.union(more).distinct()
-    degrees = (links.select(F.explode(F.array("a", "b")).alias("node"))
-               .groupBy("node").agg(F.count("*").alias("n_links")))
-    groups = connected_components(links)
+    groups = connected_components(links.union(more))
+    degrees = _link_counts(groups, sets)
     labelled = (signed.select("row", "node").join(groups, "node", "left")
                 .join(degrees, "node", "left")
                 .select("row", F.coalesce("component", "node").alias("component"), "n_links"))

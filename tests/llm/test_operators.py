@@ -103,6 +103,19 @@ def test_hot_group_of_near_copies_is_one_class(spark):
     assert found.select("class_id").distinct().count() == 1
 
 
+def test_every_link_of_near_copies_is_counted(spark):
+    # Neighbours in a drifting row of texts are similar, its ends are not.
+    base = prose(9, 400)
+    rows = [(i, " ".join([*(f"edit{j}" for j in range(i)), *base[i:]])) for i in range(100)]
+    rows += [(1000 + i, " ".join([*prose(10, 80), f"end{i}"])) for i in range(5)]
+    sets = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in rows)}
+    expected = {i: sum(i != j and len(a & b) >= 0.8 * len(a | b) for j, b in sets.items())
+                for i, a in sets.items()}
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["n_links"] for r in found.collect()} == expected
+    assert len(set(expected.values())) > 2 and expected[1000] == 4
+
+
 def test_substrings_match_brute_force(docs, empty):
     seen: dict[tuple, int] = {}
     for i, text in texts_of(docs):
