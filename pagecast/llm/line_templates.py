@@ -6,11 +6,10 @@ and everything after the leading tokens are variable fields, so a licence line
 with another year or a greeting with another name at its end has the same
 template.
 
-A template recurs if at least ``min_docs`` documents hold it and these are not
-mostly copies of each other: copied documents share all their lines, which is
-a matter for document deduplication.  Two documents count as copies if both
-the least and the greatest hash of their lines agree; a template needs one
-document in two without such a copy among its holders.
+A template recurs if at least ``min_docs`` different documents hold it.  Copies
+of a document count once, however many there are: they share all their lines,
+which is a matter for document deduplication.  Two documents count as copies if
+all their lines have the same templates in the same order.
 
 Only hashes of lines are shuffled for the counts.  Lines of spaces stay
 and count for nothing.  Null texts stay null, and a document of recurring lines
@@ -43,12 +42,10 @@ def row_key(*columns: str) -> Column:
 
 
 def recurring_templates(lines: DataFrame, min_docs: int) -> DataFrame:
-    """Templates of (template, doc, kin) rows that recur; kin is equal for copies."""
-    holders = lines.groupBy("template", "doc").agg(F.first("kin").alias("kin"))
-    return (holders.groupBy("template", "kin").agg(F.count("*").alias("docs"))
-            .groupBy("template").agg(F.sum("docs").alias("docs"), F.count("*").alias("kins"))
-            .where((F.col("docs") >= min_docs) & (F.col("kins") * 2 >= F.col("docs")))
-            .select("template"))
+    """Templates of (template, kin) rows that recur; kin is equal for copies."""
+    return (lines.select("template", "kin").distinct()
+            .groupBy("template").agg(F.count("*").alias("kins"))
+            .where(F.col("kins") >= min_docs).select("template"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, id_col: str = "doc_id",
@@ -58,7 +55,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, id_col: str
     found = docs.select(key.alias("doc"), F.transform(
         F.split(text_col, _LINE_BREAK), template).alias("templates"))
     lines = found.select(
-        "doc", F.struct(F.array_min("templates"), F.array_max("templates")).alias("kin"),
+        "doc", F.xxhash64("templates").alias("kin"),
         F.posexplode("templates").alias("line", "template")).where("template is not null")
     dropped = (lines.join(recurring_templates(lines, min_docs), "template")
                .groupBy("doc").agg(F.collect_set("line").alias("_dropped")))

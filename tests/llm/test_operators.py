@@ -212,6 +212,15 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(found[i]["text"] == t and found[i]["n_dropped"] == 0 for i, t in rows[8:])
 
 
+def test_line_of_many_documents_goes_despite_copies_of_one(spark):
+    header = "\n".join(" ".join(prose(900 + i, 12)) for i in range(10))
+    own = [" ".join(prose(i, 12)) for i in range(8)]
+    rows = [(i, f"{header}\n{own[i]}") for i in range(8)] + [(100 + i, f"{header}\n{own[0]}") for i in range(30)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(df).collect()}
+    assert found == {i: text.split("\n")[-1] for i, text in rows}
+
+
 def test_secrets(spark):
     key = hashlib.sha1(b"made up").hexdigest()
     mixed = "aZ3kQ9xW7bT5mN1vR8cY2pL6"
