@@ -3,8 +3,8 @@
 Each source's documents are shuffled by a hash and laid end to end, and their
 words are cut into blocks of equal size.  The mix is a row of slots, one block
 each.  Slot i has the point frac(i * golden ratio) in [0, 1); the sources
-divide that interval by their targets, so every stretch of the schedule holds
-the sources in proportion.  A source's n-th slot takes its n-th block, and
+divide that interval by the blocks that their targets need, so every stretch of
+the schedule holds the sources in proportion.  A source's n-th slot takes its n-th block, and
 starts over after the last, up to MAX_PASSES times.
 
 Targets follow from weights: sources share ``total_share`` of all words by
@@ -15,7 +15,9 @@ All sources have one row each in one task; documents and slots never meet in
 one place.  Running totals over documents or slots of a source come from sums
 over SPANS ranges first, so one source may hold most rows.
 
-The corpus is cut into about BLOCKS blocks at any size.  A null text has no
+The corpus is cut into about BLOCKS blocks at any size.  A source whose target is
+less than SOURCE_BLOCKS of them has smaller blocks, down to one word, so that
+small sources reach their targets in a large corpus too.  A null text has no
 words, and a null source is a source like others.  Documents without words
 are never taken.
 """
@@ -27,7 +29,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagecast.session import shared_dir
+
 BLOCKS = 500_000
+SOURCE_BLOCKS = 2000
 SPANS = 4096
 MAX_PASSES = 2
 GOLDEN = 0.6180339887498949
@@ -90,13 +95,16 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], total_share: float)
 
 
 def schedule(targets: DataFrame, slots: int) -> DataFrame:
-    """The source (number) of each slot and the slot's rank among that source's slots."""
+    """The source (number) of each slot and the slot's rank among that source's slots.
+
+    Sources get slots in proportion to ``needed``.
+    """
     before = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    total = F.sum("target").over(everything)
-    shares = (targets.where("target > 0")
-              .select("number", (F.coalesce(F.sum("target").over(before), F.lit(0.0)) / total)
-                      .alias("low"), (F.col("target") / total).alias("share"))
+    total = F.sum("needed").over(everything)
+    shares = (targets.where("needed > 0")
+              .select("number", (F.coalesce(F.sum("needed").over(before), F.lit(0.0)) / total)
+                      .alias("low"), (F.col("needed") / total).alias("share"))
               .withColumn("high", F.col("low") + F.col("share")))
     # A slot looks only at the sources that reach into the cell of its point.
     cells = shares.withColumn("cell", F.explode(F.sequence(
@@ -121,11 +129,16 @@ def mix(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), total_share: float
     sized = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"))
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    shared_dir(docs.sparkSession)
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size")).checkpoint()
     words = sizes.agg(F.sum("source_size")).first()[0] or 0
-    block = max(1, -(-words // BLOCKS))
-    targets = source_targets(sizes, weights, total_share)
-    turns = (schedule(targets, max(1, round(words * total_share / block)))
+    block = F.col("block_size")
+    targets = (source_targets(sizes, weights, total_share)
+               .withColumn("block_size", F.greatest(F.lit(1), F.least(
+                   F.lit(-(-words // BLOCKS)), F.floor(F.col("target") / SOURCE_BLOCKS))))
+               .withColumn("needed", F.col("target") / block))
+    slots = targets.agg(F.sum("needed")).first()[0] or 0
+    turns = (schedule(targets, max(1, round(slots)))
              .join(targets.select("number", F.ceil(F.col("source_size") / block).alias("blocks")),
                    "number")
              .where(F.col("rank") < F.col("blocks") * MAX_PASSES)

@@ -188,6 +188,17 @@ def test_mix_reaches_targets(docs, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_small_source_reaches_its_target_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCKS", 50)  # blocks as large as those of a large corpus
+    rows = [(i, "w " * 500, "large") for i in range(200)] + [(1000 + i, "w " * 70, "small") for i in range(10)]
+    taken, targets = Counter(), {}
+    for r in mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        taken[r["source_size"]] += r["taken"]
+        targets[r["source_size"]] = r["target"]
+    assert targets[700] == 1400
+    assert all(taken[size] == pytest.approx(target, rel=0.02) for size, target in targets.items())
+
+
 def test_fingerprints_follow_edits(spark, docs):
     texts = ["One a. Two b.\nThree c.", "Three c.\nOne a. Two b.", "One a.\nThree c.", "Two b.", "", None]
     df = spark.createDataFrame([(t,) for t in [*texts, texts[0]]], "text string")
