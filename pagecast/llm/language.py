@@ -34,6 +34,7 @@ from pagecast.llm.batches import limit_batch_bytes
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 20.0
+ROUNDING = 0.5  # texts this close to a switch run through the Viterbi loop too
 BATCH_CHARS = 400_000
 
 #: A language uses a script that holds at least this share of its letters.
@@ -143,14 +144,16 @@ class LanguageModel:
         ends = np.append(begins[1:], len(text))
         best = np.add.reduceat(words, begins, axis=0).argmax(axis=1)
         run = np.repeat(np.arange(len(begins)), ends - begins)
-        gains = np.cumsum(words - words[np.arange(len(words)), best[run]][:, None], axis=0)
+        gains = np.cumsum(words - words[np.arange(len(words)), best[run]][:, None], axis=0,
+                          dtype=np.float64)
         # Each text starts far below the one before, so that the running least
-        # sum never reaches back over a text's start.
+        # sum never reaches back over a text's start.  Late in a batch the sums
+        # are too large for single precision.
         gains -= run[:, None] * (4 * np.abs(gains).max() + 1)
         before = np.vstack([np.full(words.shape[1], np.inf), gains[:-1]])
         before[begins] = gains[begins] - (words[begins] - words[begins, best][:, None])
         rise = (gains - np.minimum.accumulate(before, axis=0)).max(axis=1)
-        mixed = np.maximum.reduceat(rise, begins) > SWITCH_PENALTY
+        mixed = np.maximum.reduceat(rise, begins) > SWITCH_PENALTY - ROUNDING
         for i, (begin, end) in enumerate(zip(begins, ends)):
             path = _viterbi(words[begin:end]) if mixed[i] else np.full(end - begin, best[i])
             held = np.bincount(path[known[begin:end]], sizes[begin:end][known[begin:end]],

@@ -81,6 +81,22 @@ def test_language_spans_of_mixed_text(spark):
     assert language.learn_languages(labelled.where("false")).label(["abc"])[0]["lang"] == "und"
 
 
+def test_language_spans_do_not_depend_on_other_texts(spark):
+    rng = random.Random(6)
+
+    def words(letters: str, n: int) -> str:
+        return " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(n))
+
+    samples = {"aa": "abcdeo", "bb": "uvwxyz", "cc": "абвгде"}
+    model = language.learn_languages(spark.createDataFrame(
+        [(words(s, 1000), lang) for lang, s in samples.items()], "text string, lang string"))
+    mixed = f"{words('abcdeo', 60)} {words('uvwxyz', 12)} {words('abcdeo', 60)}"
+    others = [words(rng.choice(["abcdeo", "абвгде"]), 100) for _ in range(600)]
+    alone = model.label([mixed])[0]
+    assert [s["lang"] for s in alone["spans"]] == ["aa", "bb", "aa"]
+    assert model.label([*others, mixed])[-1] == alone
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     def ngrams(text: str) -> frozenset:
         w = WORD.findall(text)
