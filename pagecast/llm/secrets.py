@@ -5,7 +5,7 @@ access key ids, and long runs of lower-case hex digits.
 
 Other secrets are found by how random they look.  A window of fixed length
 slides over each candidate string (a long run of key characters that mixes
-digits and letters); the counts of its characters change by one character in
+digits and letters, in one case or both); the counts of its characters change by one character in
 and one out per step, and with them the window's Shannon entropy.  Windows at
 or above the limit of the string's character class are joined into spans.
 An allow list keeps well-known harmless strings, such as UUIDs, out of these
@@ -32,7 +32,7 @@ WINDOW = 20
 KNOWN_KINDS = ("assign", "access", "hex")
 
 #: Lowest entropy, in bits per character, of a random-looking window.
-CLASS_LIMITS = {"entropy_hex": 2.9, "entropy_mixed": 3.7}
+CLASS_LIMITS = {"entropy_hex": 2.9, "entropy_single": 3.2, "entropy_mixed": 3.7}
 
 #: Strings that look random but are no secrets.
 ALLOWED = (
@@ -49,6 +49,7 @@ _ASSIGN_HINT = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/=_-]{%d,}" % WINDOW)
+_UNBROKEN = re.compile(r"[A-Za-z0-9]{%d,}" % WINDOW)
 
 _Span = tuple[str, int, int]
 
@@ -81,18 +82,33 @@ def window_entropies(value: str, window: int = WINDOW) -> Iterator[float]:
 
 
 def character_class(value: str) -> str | None:
-    """The class whose limit a string has to reach; None for plain words and numbers."""
+    """The class whose limit a string has to reach; None for plain words and numbers.
+
+    Letters of one case with digits are plain where dashes or slashes part them,
+    as in paths and titles of pages, whose entropy is that of a key.
+    """
     digits = any(c.isdigit() for c in value)
     if not digits or not any(c.isalpha() for c in value):
         return None
     if re.fullmatch(r"[0-9a-fA-F]+", value):
         return "entropy_hex"
-    return "entropy_mixed" if value != value.lower() and value != value.upper() else None
+    if value != value.lower() and value != value.upper():
+        return "entropy_mixed"
+    return "entropy_single" if value.strip("=").isalnum() else None
+
+
+def _candidates(text: str, allowed: Sequence[re.Pattern]) -> Iterator[re.Match]:
+    """Strings to look at; one without a class is cut at its dashes and the like."""
+    for match in _CANDIDATE.finditer(text):
+        if character_class(match[0]):
+            yield match
+        elif not any(p.fullmatch(match[0]) for p in allowed):
+            yield from _UNBROKEN.finditer(text, *match.span())
 
 
 def random_spans(text: str, allowed: Sequence[re.Pattern]) -> Iterator[_Span]:
     """Spans of joined windows that reach the limit of their character class."""
-    for match in _CANDIDATE.finditer(text):
+    for match in _candidates(text, allowed):
         value = match[0]
         kind = character_class(value)
         if kind is None or any(p.fullmatch(value) for p in allowed):

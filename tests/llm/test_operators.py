@@ -261,6 +261,18 @@ def test_secrets(spark):
     assert found[1]["s"] == found[2]["s"] == []
 
 
+def test_random_keys_of_one_case_are_found():
+    rng = random.Random(8)  # the keys are made up for the test
+    for letters in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyz0123456789"):
+        for prefix in ("", "live_"):
+            key = "".join(rng.choice(letters) for _ in range(32))
+            text = f"see {prefix.upper() if key.isupper() else prefix}{key} there"
+            spans = list(secrets.random_spans(text, []))
+            assert spans and all(kind == "entropy_single" for kind, _, _ in spans)
+            assert sum(end - start for _, start, end in spans) >= 20
+    assert not list(secrets.random_spans("/2024/05/ten-quick-meals-for-busy-people antidisestablishmentarianism", []))
+
+
 def test_window_entropy_matches_its_definition():
     value = "abcabcaabbccxyz0123456789"
     for i, entropy in enumerate(secrets.window_entropies(value, 8)):
