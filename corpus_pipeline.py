@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pagecast.llm import byte_bpe, language, line_templates, mixing, near_duplicates
 from pagecast.session import shared_dir
 
-#: A document stays if one language holds at least this share of its letters.
+#: A document stays if known languages together hold at least this share of its letters.
 MIN_LANGUAGE_SHARE = 0.5
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -29,7 +29,7 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the labels teach; others and those without letters go.
+    """Keep documents in languages that the labels teach; others and those without letters go.
 
     Without any label there is nothing to judge by, and all documents stay.
     """
@@ -38,7 +38,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         return docs
     found = docs.withColumn("_found", language.identify_language(spark, model, F.col("text")))
     return found.where((F.col("_found.lang") != language.UNKNOWN)
-                       & (F.col("_found.score") >= MIN_LANGUAGE_SHARE)).select(docs.columns)
+                       & (F.col("_found.known") >= MIN_LANGUAGE_SHARE)).select(docs.columns)
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

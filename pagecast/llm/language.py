@@ -9,7 +9,8 @@ which scripts the language is written in.  To label a text:
    language, labels spans of the text.
 
 The text's language is the one with the most letters in its spans, and the
-score is their share of all letters.  A text without letters (or null) is
+score is their share of all letters.  ``known`` is the share of letters in scripts
+that any known language uses, whichever language they got.  A text without letters (or null) is
 ``und`` with score 0.  A text whose scripts no known language uses gets the
 first language, with score 0.
 
@@ -54,7 +55,7 @@ SCRIPT_STARTS = {
 }
 SCRIPTS = sorted(set(SCRIPT_STARTS.values()))
 
-RESULT_TYPE = ("struct<lang:string,score:double,"
+RESULT_TYPE = ("struct<lang:string,score:double,known:double,"
                "spans:array<struct<lang:string,start:int,end:int>>>")
 
 _tables: dict[str, np.ndarray] = {}
@@ -123,8 +124,8 @@ class LanguageModel:
     scripts: np.ndarray
 
     def label(self, texts: list[str | None]) -> list[dict]:
-        """Language, score and spans of each text."""
-        out = [{"lang": UNKNOWN, "score": 0.0, "spans": []} for _ in texts]
+        """Language, score, known share and spans of each text."""
+        out = [{"lang": UNKNOWN, "score": 0.0, "known": 0.0, "spans": []} for _ in texts]
         for first, batch in _batches([t or "" for t in texts]):
             letters = _letters(batch)
             if not len(letters.text) or not self.languages:
@@ -163,6 +164,7 @@ class LanguageModel:
             out[first + text[begin]] = {
                 "lang": self.languages[int(held.argmax())],
                 "score": float(held.max() / sizes[begin:end].sum()),
+                "known": float(held.sum() / sizes[begin:end].sum()),
                 "spans": [{
                     "lang": self.languages[path[t]],
                     "start": int(letters.position[starts[begin + t]]),
@@ -226,13 +228,14 @@ def learn_languages(labelled: DataFrame, text_col: str = "text",
 
 
 def identify_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """Struct of lang, score and labelled spans for each text."""
+    """Struct of lang, score, known and labelled spans for each text."""
     shared = limit_batch_bytes(spark).sparkContext.broadcast(model)
 
     @F.arrow_udf(RESULT_TYPE)
     def identify(texts: pa.Array) -> pa.Array:
         span = pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         return pa.array(shared.value.label(texts.to_pylist()), pa.struct(
-            [("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span))]))
+            [("lang", pa.string()), ("score", pa.float64()), ("known", pa.float64()),
+             ("spans", pa.list_(span))]))
 
     return identify(text)

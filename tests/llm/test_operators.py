@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pagecast.llm import (
     byte_bpe,
     fingerprints,
@@ -97,6 +98,21 @@ def test_language_spans_do_not_depend_on_other_texts(spark):
     assert model.label([*others, mixed])[-1] == alone
 
 
+def test_document_in_three_known_languages_stays(spark):
+    rng = random.Random(7)
+
+    def words(letters: str, n: int) -> str:
+        return " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(n))
+
+    samples = {"aa": "abcdeo", "bb": "uvwxyz", "cc": "абвгде"}
+    rows = [(i, words(s, 1000), lang) for i, (lang, s) in enumerate(samples.items())]
+    rows += [(10, f"{words('abcdeo', 40)} {words('uvwxyz', 30)} {words('абвгде', 30)}", None),
+             (11, f"{words('abcdeo', 40)} {words('的是不了', 60)}", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert {r["doc_id"] for r in kept.collect()} == {0, 1, 2, 10}
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     def ngrams(text: str) -> frozenset:
         w = WORD.findall(text)
