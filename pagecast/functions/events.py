@@ -1,10 +1,10 @@
 """Parsing feed lines into page-creation events.
 
 A feed line is ``data:`` followed by a JSON event.  An event is valid when
-the line starts with ``data:``, the rest is a JSON object, the required fields
-are present, not null and of the right JSON type, and ``meta.dt`` is exactly
-``yyyy-MM-ddTHH:mm:ssZ``.  ``performer.user_id`` is optional; anonymous
-creators get the shared id ``'0'``.
+the line starts with ``data:``, the rest is one JSON object and nothing else,
+the required fields are present, not null and of the right JSON type, and
+``meta.dt`` is exactly ``yyyy-MM-ddTHH:mm:ssZ``.  ``performer.user_id`` is
+optional; anonymous creators get the shared id ``'0'``.
 
 Everything here is a column expression, so the parse stays inside the JVM and
 one ``from_json`` call reads each payload once.
@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pagecast.functions.json_codec import json_text, parse_json_object, sole_object
 from pagecast.functions.timefmt import parse_event_time, truncate_minute
-from pagecast.schemas import CORRUPT_FIELD, PAYLOAD_SCHEMA
+from pagecast.schemas import PAYLOAD_FIELDS
 
 DATA_PREFIX = "data:"
 
@@ -40,14 +41,31 @@ def payload_text(line: Column) -> Column:
 
 
 def parse_payload(line: Column) -> Column:
-    """The payload as a struct of the fields the jobs read."""
-    return F.from_json(payload_text(line), PAYLOAD_SCHEMA,
-                       {"columnNameOfCorruptRecord": CORRUPT_FIELD,
-                        "allowSingleQuotes": "false"})
+    """The payload as parsed JSON, to be read with :func:`event_fields`.
+
+    This is the costly step; a job stores its result in a column once.
+    """
+    return parse_json_object(payload_text(line), PAYLOAD_FIELDS)
+
+
+def event_fields(parsed: Column, line: Column) -> Column:
+    """The fields of a parsed payload, or null unless it is one JSON object.
+
+    A field of the wrong JSON type is null.
+    """
+    e = sole_object(parsed, payload_text(line))
+    meta, performer = e["meta"], e["performer"]
+    return F.when(e.isNotNull(), F.struct(
+        F.struct(*[json_text(meta[name]).alias(name)
+                   for name in ("id", "dt", "domain", "uri")]).alias("meta"),
+        F.struct(performer["user_id"].alias("user_id"),
+                 json_text(performer["user_text"]).alias("user_text"),
+                 performer["user_is_bot"].alias("user_is_bot")).alias("performer"),
+        e["page_id"].alias("page_id"), json_text(e["page_title"]).alias("page_title")))
 
 
 def _fields_present(e: Column) -> Column:
-    present = e.isNotNull() & e[CORRUPT_FIELD].isNull()
+    present = e.isNotNull()
     for path in _REQUIRED_FIELDS:
         node = e
         for part in path.split("."):
@@ -68,14 +86,10 @@ def is_valid(line: Column, e: Column) -> Column:
 
 
 def reject_reason(line: Column, e: Column) -> Column:
-    """The first reason that applies to an invalid line, else null.
-
-    ``json_object_keys`` is only evaluated for lines that reach that branch,
-    so valid lines are parsed once.
-    """
+    """The first reason that applies to an invalid line, else null."""
     return (F.when(line.isNull(), F.lit("not_string"))
             .when(~line.startswith(DATA_PREFIX), F.lit("not_data"))
-            .when(F.json_object_keys(payload_text(line)).isNull(), F.lit("not_json"))
+            .when(e.isNull(), F.lit("not_json"))
             .when(~_fields_present(e), F.lit("missing_field"))
             .when(event_time(e).isNull(), F.lit("bad_dt")))
 

@@ -22,16 +22,48 @@ def encode_json_string(line: Column) -> Column:
     return F.when(line.isNotNull(), literal.cast("binary"))
 
 
+def end_mark(text: Column) -> Column:
+    """A mark put behind a JSON text to see that the text is one whole value.
+
+    It is a hash of that text, so no text can hold its own mark and pass off
+    what follows a value as the end of the input.
+    """
+    return F.xxhash64(text).cast("string")
+
+
 def decode_json_string(value: Column) -> Column:
     """Decode bytes holding exactly one JSON string literal back to its text.
 
     Gives null when the bytes are anything else: a number, an object, two
-    strings, an unterminated string, or JSON null.  Wrapping the text in
-    brackets lets the strict array parser reject trailing content, unless that
-    content closes the array itself; a bare quote before a bracket shows it.
+    strings, an unterminated string, or JSON null.  The value is read as the
+    first element of an array that the mark closes.
     """
     text = value.cast("string")
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    is_string = F.ltrim(text).startswith('"')
-    closes_array = F.ltrim(text).rlike(r'^.(?s:.*?)(?<!\\)(?:\\\\)*"\s*\]')
-    return F.when(is_string & ~closes_array & (F.size(parsed) == 1), F.element_at(parsed, 1))
+    parsed = F.from_json(
+        F.concat(F.lit("["), text, F.lit(',"'), end_mark(text), F.lit('"]')), "array<string>")
+    alone = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == end_mark(text))
+    return F.when(F.ltrim(text).startswith('"') & alone, F.get(parsed, F.lit(0)))
+
+
+def parse_json_object(text: Column, fields: str) -> Column:
+    """Parse text that should be one JSON object; read the result with :func:`sole_object`.
+
+    ``fields`` is a DDL list of the fields to read.  A field of another type
+    than asked for becomes null; ``variant`` fields keep their JSON type.
+    """
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), end_mark(text), F.lit('"}]'))
+    return F.from_json(framed, f"array<struct<{fields}, _end: string>>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def sole_object(parsed: Column, text: Column) -> Column:
+    """The object that :func:`parse_json_object` read, or null unless ``text`` is
+    one JSON object with nothing but white space around it."""
+    alone = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["_end"] == end_mark(text))
+    return F.when(alone, F.get(parsed, F.lit(0)))
+
+
+def json_text(value: Column) -> Column:
+    """The text of a ``variant`` that is a JSON string; null for any other JSON type."""
+    return F.when(F.schema_of_variant(value) == "STRING",
+                  F.try_variant_get(value, "$", "string"))

@@ -15,12 +15,16 @@ from pagecast.functions.events import (
     DATA_PREFIX,
     is_data_line,
     is_valid,
-    parse_payload,
     payload_text,
 )
-from pagecast.functions.json_codec import encode_json_string
-from pagecast.operators.ingest import materialize
-from pagecast.schemas import CORRUPT_FIELD, EVENT_ID_SCHEMA
+from pagecast.functions.json_codec import (
+    encode_json_string,
+    json_text,
+    parse_json_object,
+    sole_object,
+)
+from pagecast.operators.ingest import materialize, with_event
+from pagecast.schemas import EVENT_ID_FIELDS
 
 
 def capture_feed(lines: DataFrame) -> DataFrame:
@@ -53,8 +57,7 @@ def as_log_messages(captured: DataFrame, topic: str) -> DataFrame:
 def feed_connection_stats(lines: DataFrame) -> DataFrame:
     """Per connection: lines read, time span, data lines and invalid ones."""
     data = is_data_line(F.col("value"))
-    checked = materialize(lines.select("conn_id", "captured_at", "value"),
-                          e=F.when(data, parse_payload(F.col("value"))))
+    checked = with_event(lines.select("conn_id", "captured_at", "value"), "value")
     bad = data & ~is_valid(F.col("value"), F.col("e"))
     return (checked.groupBy("conn_id")
             .agg(F.count(F.lit(1)).alias("lines"),
@@ -68,12 +71,12 @@ def feed_repeated_events(lines: DataFrame) -> DataFrame:
     """Event ids the feed sent on two or more data lines, such as replays
     after a reconnect."""
     candidates = lines.where(F.col("value").startswith(DATA_PREFIX))
+    payload = payload_text(F.col("value"))
     parsed = materialize(candidates.select("line_id", "conn_id", "value"),
-                         e=F.from_json(payload_text(F.col("value")), EVENT_ID_SCHEMA,
-                                       {"columnNameOfCorruptRecord": CORRUPT_FIELD}))
-    ids = parsed.where(F.col("e").isNotNull() & F.col("e")[CORRUPT_FIELD].isNull()
-                       & F.col("e")["meta"]["id"].isNotNull())
-    return (ids.groupBy(F.col("e")["meta"]["id"].alias("event_id"))
+                         parsed=parse_json_object(payload, EVENT_ID_FIELDS))
+    ids = parsed.withColumn("event_id", json_text(
+        sole_object(F.col("parsed"), payload)["meta"]["id"])).where("event_id IS NOT NULL")
+    return (ids.groupBy("event_id")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_distinct("conn_id").alias("connections"),
                  F.min("line_id").alias("first_line_id"),

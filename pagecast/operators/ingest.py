@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagecast.functions.events import (
+    event_fields,
     flat_event_columns,
     is_valid,
     parse_payload,
@@ -42,12 +43,18 @@ def materialize(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def with_event(lines: DataFrame, line_col: str) -> DataFrame:
+    """Add ``e``: the event fields of each line's payload, null for other lines."""
+    line = F.col(line_col)
+    parsed = materialize(lines, _parsed=parse_payload(line))
+    return materialize(parsed, e=event_fields(F.col("_parsed"), line)).drop("_parsed")
+
+
 def parse_log(log: DataFrame) -> DataFrame:
     """Decoded line, parsed payload ``e`` and a ``valid`` flag per message."""
     decoded = materialize(log.select("partition", "offset", "timestamp", "value"),
                           line=decode_json_string(F.col("value"))).drop("value")
-    parsed = materialize(decoded, e=parse_payload(F.col("line")))
-    return parsed.withColumn("valid", is_valid(F.col("line"), F.col("e")))
+    return with_event(decoded, "line").withColumn("valid", is_valid(F.col("line"), F.col("e")))
 
 
 def flatten(parsed: DataFrame) -> DataFrame:

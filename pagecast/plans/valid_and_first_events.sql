@@ -1,7 +1,7 @@
 -- Valid deliveries (page_events) and first deliveries (first_events) of the
 -- raw page_create_log view.  A value must be one JSON string holding a line
 -- that starts with 'data:'; the rest must be a JSON object with the required
--- fields, page_id an integer, user_is_bot a boolean and meta.dt exactly
+-- fields, text fields as JSON strings, page_id an integer, user_is_bot a boolean and meta.dt exactly
 -- yyyy-MM-ddTHH:mm:ssZ.  Times are naive UTC.
 WITH _msg AS (
   SELECT "partition" AS part, "offset" AS seq,
@@ -23,17 +23,23 @@ WITH _msg AS (
   FROM _line
 ), _fields AS (
   SELECT part, seq, ingest_ts, line, pay,
-         json_extract_string(pay, '$.meta.id') AS report_id,
-         json_extract_string(pay, '$.meta.dt') AS dt,
-         json_extract_string(pay, '$.meta.domain') AS domain,
-         json_extract_string(pay, '$.meta.uri') AS uri,
+         CASE WHEN json_type(pay, '$.meta.id') = 'VARCHAR'
+              THEN json_extract_string(pay, '$.meta.id') END AS report_id,
+         CASE WHEN json_type(pay, '$.meta.dt') = 'VARCHAR'
+              THEN json_extract_string(pay, '$.meta.dt') END AS dt,
+         CASE WHEN json_type(pay, '$.meta.domain') = 'VARCHAR'
+              THEN json_extract_string(pay, '$.meta.domain') END AS domain,
+         CASE WHEN json_type(pay, '$.meta.uri') = 'VARCHAR'
+              THEN json_extract_string(pay, '$.meta.uri') END AS uri,
          json_extract_string(pay, '$.performer.user_id') AS user_id_raw,
-         json_extract_string(pay, '$.performer.user_text') AS user_text_raw,
+         CASE WHEN json_type(pay, '$.performer.user_text') = 'VARCHAR'
+              THEN json_extract_string(pay, '$.performer.user_text') END AS user_text_raw,
          json_type(pay, '$.performer.user_is_bot') AS bot_type,
          json_extract_string(pay, '$.performer.user_is_bot') AS bot_raw,
          json_type(pay, '$.page_id') AS page_id_type,
          json_extract_string(pay, '$.page_id') AS page_id_raw,
-         json_extract_string(pay, '$.page_title') AS page_title_raw
+         CASE WHEN json_type(pay, '$.page_title') = 'VARCHAR'
+              THEN json_extract_string(pay, '$.page_title') END AS page_title_raw
   FROM _pay
 ), _checked AS (
   SELECT *,

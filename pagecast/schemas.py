@@ -39,34 +39,18 @@ REQUESTS_SCHEMA = T.StructType([
     T.StructField("user_agent", T.StringType()),
 ])
 
-CORRUPT_FIELD = "_corrupt"
-
-# The fields of one page-creation event that the jobs read.  user_id is read
-# as text: a number becomes its decimal text, and absent or null becomes null.
-# page_id must be a JSON integer and user_is_bot a JSON boolean; any other
-# token there, or broken JSON, fills the corrupt-record field.
-PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("meta", T.StructType([
-        T.StructField("id", T.StringType()),
-        T.StructField("dt", T.StringType()),
-        T.StructField("domain", T.StringType()),
-        T.StructField("uri", T.StringType()),
-    ])),
-    T.StructField("performer", T.StructType([
-        T.StructField("user_id", T.StringType()),
-        T.StructField("user_text", T.StringType()),
-        T.StructField("user_is_bot", T.BooleanType()),
-    ])),
-    T.StructField("page_id", T.LongType()),
-    T.StructField("page_title", T.StringType()),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
-])
+# The fields of one page-creation event that the jobs read.  Fields that must
+# be JSON strings are read as variants, which keep the JSON type.  user_id is
+# read as text: a number becomes its decimal text, and absent or null becomes
+# null.  page_id must be a JSON integer and user_is_bot a JSON boolean.
+PAYLOAD_FIELDS = """
+    meta: struct<id: variant, dt: variant, domain: variant, uri: variant>,
+    performer: struct<user_id: string, user_text: variant, user_is_bot: boolean>,
+    page_id: bigint, page_title: variant
+"""
 
 # Only the event id, for scanning feed lines for repeats.
-EVENT_ID_SCHEMA = T.StructType([
-    T.StructField("meta", T.StructType([T.StructField("id", T.StringType())])),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
-])
+EVENT_ID_FIELDS = "meta: struct<id: variant>"
 
 # One valid delivery of a page-creation event (the page_events fact table).
 PAGE_EVENT_COLUMNS = [

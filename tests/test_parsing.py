@@ -33,7 +33,7 @@ def test_encode_is_ascii_and_decodes_back(spark):
 
 def test_decode_round_trip_and_rejects_non_strings(spark):
     values = [json.dumps(t).encode("ascii") for t in ODD_TEXTS]
-    bad = [b"123", b'"a" "b"', b'"a"x', b'["a"]', b"null", b'"unterminated', b"", b"{}"]
+    bad = [b"123", b'"a" "b"', b'"a"x', b'["a"]', b'"a","b"', b'"a"]', b"null", b'"unterminated', b"", b"{}"]
     df = spark.createDataFrame([(v,) for v in values + bad], "value binary")
     got = [r[0] for r in df.select(decode_json_string(F.col("value"))).collect()]
     assert got[:len(values)] == ODD_TEXTS
@@ -90,6 +90,17 @@ def test_anonymous_user_gets_zero(spark):
     ("data: " + VALID.replace('"page_id": 3', '"page_id": "3"'), "missing_field"),
     ("data: " + VALID.replace('"user_is_bot": false', '"user_is_bot": "false"'), "missing_field"),
     ("data: " + VALID.replace('"2024-01-01T03:00:00Z"', 'null'), "missing_field"),
+    ("data: " + VALID.replace('"Beta"', "123"), "missing_field"),
+    ("data: " + VALID.replace('"Beta"', '{"a": 1}'), "missing_field"),
+    ("data: " + VALID.replace('"Ann"', "true"), "missing_field"),
+    ("data: " + VALID.replace('"e1"', "5"), "missing_field"),
+    ("data: " + VALID.replace('"page_id": 3', '"page_id": 3.0'), "missing_field"),
+    ("data: " + VALID + " x", "not_json"),
+    ("data: " + VALID + VALID, "not_json"),
+    ("data: " + VALID + "," + VALID, "not_json"),
+    ("data: " + VALID + ', {"_end": "1"}', "not_json"),
+    ("data: [" + VALID + "]", "not_json"),
+    ("data: " + VALID.replace('"page_id": 3', '"page_id": NaN'), "not_json"),
     ("data: " + VALID.replace("03:00:00Z", "03:00:00.123Z"), "bad_dt"),
     ("data: " + VALID.replace("03:00:00Z", "03:00:00+00:00"), "bad_dt"),
     ("data: " + VALID.replace("03:00:00Z", "3:00:00Z"), "bad_dt"),
