@@ -18,15 +18,22 @@ from pagecast.llm import (
     line_templates,
     mixing,
     near_duplicates,
+    periodic_runs,
     secrets,
     substrings,
+    token_alignment,
     token_counts,
     vector_search,
+    warc_archive,
 )
 from pagecast.llm.batches import limit_batch_bytes
+from pagecast.session import run_dir
 
 TOKEN_LIMIT = 4096
 
+#: Pages come without a time of capture; records need one, the same in each run.
+CAPTURE_DATE = "2024-01-01T00:00:00Z"
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     limit_batch_bytes(spark)
@@ -121,3 +128,40 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates of every document, and its number of links."""
     return near_duplicates.near_duplicates(_documents(spark, data_dir)).drop("row", "class")
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """The longest run of each document, and hashes of all runs and of the collapsed text."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.element_at(F.array_sort("runs", lambda a, b: F.when(
+        a["length"] != b["length"], a["length"] - b["length"]).when(
+        a["start"] != b["start"], b["start"] - a["start"]).otherwise(
+        b["period"] - a["period"]).cast("int")), -1)
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(
+        ",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", F.when(F.size("runs") > 0, longest))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.*",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document."""
+    aligned = token_alignment.align_tokens(
+        _documents(spark, data_dir), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    hashed = aligned.withColumn("groups_sha256", F.when(
+        F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
+    return token_alignment.score_links(hashed).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
+        "n_best", "count_sum", "groups_sha256")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to a new archive, and list the records read back from it."""
+    path = run_dir(spark, "warc")
+    warc_archive.write_archive(spark.read.parquet(f"{data_dir}/pages.parquet"), path, CAPTURE_DATE)
+    return warc_archive.read_archive(spark, path).select(
+        F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long"))
