@@ -64,7 +64,8 @@ def event_fields(parsed: Column, line: Column) -> Column:
         e["page_id"].alias("page_id"), json_text(e["page_title"]).alias("page_title")))
 
 
-def _fields_present(e: Column) -> Column:
+def has_all_fields(e: Column) -> Column:
+    """Whether all required fields are there and of the right JSON type."""
     present = e.isNotNull()
     for path in _REQUIRED_FIELDS:
         node = e
@@ -82,7 +83,7 @@ def event_time(e: Column) -> Column:
 def is_valid(line: Column, e: Column) -> Column:
     """Whether a decoded line holds a valid event (``e`` is its parsed payload)."""
     return (line.isNotNull() & line.startswith(DATA_PREFIX)
-            & _fields_present(e) & event_time(e).isNotNull())
+            & has_all_fields(e) & event_time(e).isNotNull())
 
 
 def reject_reason(line: Column, e: Column) -> Column:
@@ -90,7 +91,7 @@ def reject_reason(line: Column, e: Column) -> Column:
     return (F.when(line.isNull(), F.lit("not_string"))
             .when(~line.startswith(DATA_PREFIX), F.lit("not_data"))
             .when(e.isNull(), F.lit("not_json"))
-            .when(~_fields_present(e), F.lit("missing_field"))
+            .when(~has_all_fields(e), F.lit("missing_field"))
             .when(event_time(e).isNull(), F.lit("bad_dt")))
 
 
@@ -99,10 +100,14 @@ def strip_apostrophes(text: Column) -> Column:
     return F.translate(text, "'", "")
 
 
-def flat_event_columns(e: Column, ingest_ts: Column, partition: Column,
-                       seq: Column) -> list[Column]:
-    """The flat page_events columns for a parsed, valid payload."""
-    event_ts = event_time(e)
+def flat_event_columns(e: Column, ingest_ts: Column, partition: Column, seq: Column,
+                       event_ts: Column | None = None) -> list[Column]:
+    """The flat page_events columns for a parsed, valid payload.
+
+    ``event_ts`` stands for the event time of a payload that writes it in another form.
+    """
+    if event_ts is None:
+        event_ts = event_time(e)
     return [
         e["meta"]["id"].alias("report_id"),
         e["meta"]["domain"].alias("domain"),

@@ -67,3 +67,12 @@ def json_text(value: Column) -> Column:
     """The text of a ``variant`` that is a JSON string; null for any other JSON type."""
     return F.when(F.schema_of_variant(value) == "STRING",
                   F.try_variant_get(value, "$", "string"))
+
+
+def json_array(text: Column) -> Column:
+    """Text that is one JSON array as an array of variants; null for any other text."""
+    parsed = F.from_json(
+        F.concat(F.lit("["), text, F.lit(',["'), end_mark(text), F.lit('"]]')),
+        "array<array<variant>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    mark = F.try_variant_get(F.get(F.get(parsed, F.lit(1)), F.lit(0)), "$", "string")
+    return F.when((F.size(parsed) == 2) & (mark == end_mark(text)), F.get(parsed, F.lit(0)))

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 EVENT_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ssX"
 
+# Any other way to write a moment to the second: a fraction, and Z or an offset.
+MOMENT_REGEX = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.[0-9]{1,9})?"
+                r"(?:Z|([+-])(0[0-9]|1[0-7]|18(?=:00)):([0-5][0-9]))\z")
+
 # Request and report bounds.
 BOUND_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 BOUND_PATTERN = "yyyy-MM-dd HH:mm:ss"
@@ -26,6 +30,19 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_REGEX), parsed)
 
 
+def parse_moment(text: Column) -> Column:
+    """Parse a date and time with an optional fraction, which is cut off, and ``Z``
+    or an offset of at most 18 hours; anything else gives null."""
+    def part(group: int) -> Column:
+        return F.regexp_extract(text, MOMENT_REGEX, group)
+
+    local = F.try_to_timestamp(part(1), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    offset = F.when(part(2) == "", 0).otherwise(
+        F.concat(part(2), part(3)).try_cast("int") * 3600
+        + F.concat(part(2), part(4)).try_cast("int") * 60)
+    return F.timestamp_seconds(F.unix_seconds(local) - offset)
+
+
 def parse_bound(text: Column) -> Column:
     """Parse a request bound ``yyyy-MM-dd HH:mm:ss`` exactly, else null."""
     parsed = F.try_to_timestamp(text, F.lit(BOUND_PATTERN))

@@ -45,12 +45,13 @@ def capture_text_lines(lines: DataFrame, arrival: Column | None = None) -> DataF
 
 def as_log_messages(captured: DataFrame, topic: str) -> DataFrame:
     """Captured lines in the message-log layout: null key, the encoded value,
-    and the capture time as the message timestamp (plus the line id when the
-    capture has one)."""
+    and the capture time as the message timestamp.  A capture with line ids
+    keeps them, and uses them as offsets of a single partition."""
     cols = [F.lit(None).cast("binary").alias("key"), F.col("value"),
-            F.lit(topic).alias("topic"), F.col("captured_at").alias("timestamp")]
+            F.lit(topic).alias("topic"), F.col("captured_at").alias("timestamp"),
+            F.lit(0).alias("timestampType")]
     if "line_id" in captured.columns:
-        cols.append(F.col("line_id"))
+        cols += [F.col("line_id"), F.lit(0).alias("partition"), F.col("line_id").alias("offset")]
     return captured.select(*cols)
 
 

@@ -6,8 +6,8 @@ timestamp, then partition and offset.  Set-like tables (domains, user_pages,
 page_ids) have no value columns, so for them the upsert is a distinct.
 
 Stored copies of ``users`` and ``reports`` keep the write order of each row
-(``ingest_ts``, ``partition``, ``seq``) so that a later batch can be merged
-into them with the same rule (``merge_latest``).
+(``ingest_ts``, ``partition``, ``seq``), so that batches can be appended to them
+and resolved with the same rule on reading (``latest_per_key``).
 """
 
 from __future__ import annotations
@@ -85,20 +85,3 @@ def latest_per_key(rows: DataFrame, name: str, keep_order: bool = False) -> Data
     if not values:
         return rows.select(*keys).distinct()
     return _latest(rows.select(*keys, *values, *WRITE_ORDER), keys, values, keep_order)
-
-
-def merge_latest(existing: DataFrame, incoming: DataFrame, name: str,
-                 keep_order: bool = True) -> DataFrame:
-    """Upsert ``incoming`` rows into a stored keyed table.
-
-    Both sides carry the table's columns (plus the write order for tables with
-    values).  Per key the row with the greatest write order wins, so merging
-    the same batch twice changes nothing, and the result does not depend on
-    how the messages were split into batches.
-    """
-    keys, values = KEYED_TABLES[name]
-    if not values:
-        return existing.select(*keys).unionByName(incoming.select(*keys)).distinct()
-    cols = [*keys, *values, *WRITE_ORDER]
-    both = existing.select(*cols).unionByName(incoming.select(*cols))
-    return _latest(both, keys, values, keep_order)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagecast.operators import feed
+from pagecast.operators import feed, recovery
 from pagecast.plans import jobs
 from pagecast.session import ensure_utc, run_dir
-from pagecast.sources.log import read_feed_lines
+from pagecast.sources.log import read_feed_lines, read_numbered_feed_lines
 
 TOPIC = "page-creates"
 
@@ -33,3 +33,8 @@ def feed_repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids the feed sent more than once."""
     ensure_utc(spark)
     return feed.feed_repeated_events(read_feed_lines(spark, data_dir))
+
+
+def feed_reconnect_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that the feed lost at each reconnect, per source partition."""
+    return recovery.reconnect_gaps(read_numbered_feed_lines(spark, data_dir))

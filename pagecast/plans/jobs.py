@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from pagecast.functions.events import flat_event_columns, reject_reason
 from pagecast.operators import dedup, feed, ingest, reports, tables
-from pagecast.schemas import KEYED_TABLES, PAGE_EVENT_COLUMNS, PAGE_EVENT_SCHEMA, WRITE_ORDER
+from pagecast.schemas import KEYED_TABLES, PAGE_EVENT_COLUMNS, PAGE_EVENT_SCHEMA
+from pagecast.session import run_dir
 from pagecast.sources import sinks
 
 # Keyed tables partitioned by the date of a timestamp key.
@@ -62,10 +63,10 @@ def ingest_log(spark: SparkSession, log: DataFrame, out_dir: str) -> dict[str, s
     return paths
 
 
-def write_keyed(df: DataFrame, path: str, name: str) -> None:
+def write_keyed(df: DataFrame, path: str, name: str, mode: str = "overwrite") -> None:
     """Write one keyed table sorted on its key (and by date for time keys)."""
     keys, _ = KEYED_TABLES[name]
-    sinks.write_keyed_table(df, path, keys, date_of=DATE_OF.get(name))
+    sinks.write_keyed_table(df, path, keys, date_of=DATE_OF.get(name), mode=mode)
 
 
 def read_page_events(spark: SparkSession, path: str) -> DataFrame:
@@ -75,10 +76,12 @@ def read_page_events(spark: SparkSession, path: str) -> DataFrame:
 
 def read_keyed(spark: SparkSession, path: str, name: str,
                with_order: bool = False) -> DataFrame:
-    """A stored keyed table in its public columns (plus write order)."""
-    keys, values = KEYED_TABLES[name]
-    cols = [*keys, *values] + (list(WRITE_ORDER) if with_order and values else [])
-    return spark.read.parquet(path).select(*cols)
+    """A stored keyed table in its public columns (plus write order).
+
+    Batches are appended to the table, so a key can have several rows; the latest
+    write is returned.  Filters on keys still reach the scan.
+    """
+    return tables.latest_per_key(spark.read.parquet(path), name, keep_order=with_order)
 
 
 def write_keyed_tables(spark: SparkSession, log: DataFrame, out_dir: str) -> dict[str, str]:
@@ -96,27 +99,47 @@ def write_keyed_tables(spark: SparkSession, log: DataFrame, out_dir: str) -> dic
     return paths
 
 
-def merge_log_into_tables(spark: SparkSession, batch_log: DataFrame, tables_dir: str,
-                          out_dir: str) -> dict[str, str]:
-    """Upsert a new batch of messages into the keyed tables in ``tables_dir``,
-    writing the merged tables to ``out_dir``.
+def merge_events_into_tables(events: DataFrame, tables_dir: str) -> None:
+    """Upsert page events into the keyed tables in ``tables_dir``.
 
-    The latest write per key wins, so merging the same batch again, or
-    splitting the log into batches differently, gives the same tables.
+    The batch's latest row per key is appended, and no stored file is read or
+    changed.  Readers resolve keys by the write order of the rows, so a repeated
+    batch changes nothing, and neither does another split into batches.
     """
-    events = ingest.page_events(batch_log).persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {}
+    for name in KEYED_TABLES:
+        write_keyed(tables.build(name, events, keep_order=True),
+                    f"{tables_dir.rstrip('/')}/{name}", name, mode="append")
+
+
+def merge_log_into_tables(log: DataFrame, tables_dir: str) -> None:
+    """Upsert a new batch of log messages into the keyed tables in ``tables_dir``."""
+    events = ingest.page_events(log).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name in KEYED_TABLES:
-            existing = read_keyed(spark, f"{tables_dir.rstrip('/')}/{name}", name,
-                                  with_order=True)
-            incoming = tables.build(name, events, keep_order=True)
-            merged = tables.merge_latest(existing, incoming, name)
-            paths[name] = f"{out_dir.rstrip('/')}/{name}"
-            write_keyed(merged, paths[name], name)
+        merge_events_into_tables(events, tables_dir)
     finally:
         events.unpersist()
-    return paths
+
+
+def compact_table(spark: SparkSession, tables_dir: str, name: str,
+                  dates: list[dt.date] | None = None) -> None:
+    """Rewrite a keyed table with one row per key, so that reads have less to resolve.
+
+    Tables with a time key take the ``dates`` to rewrite (all by default) and leave
+    the files of others alone.  The new rows are written to the shared folder
+    first, as a table can't be read and replaced at once.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}"
+    stored = spark.read.parquet(path)
+    staged = f"{run_dir(spark, 'compact')}/{name}"
+    if name not in DATE_OF:
+        write_keyed(tables.latest_per_key(stored, name), staged, name)
+        write_keyed(spark.read.parquet(staged), path, name)
+        return
+    date_col = f"{DATE_OF[name]}_date"
+    dates = dates or [row[0] for row in stored.select(date_col).distinct().collect()]
+    write_keyed(tables.latest_per_key(stored.where(F.col(date_col).isin(dates)), name,
+                                      keep_order=True), staged, name)
+    sinks.replace_dates(spark.read.parquet(staged), path, date_col, dates)
 
 
 def refresh_reports(spark: SparkSession, first: DataFrame, as_of: str | dt.datetime,

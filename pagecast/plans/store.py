@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagecast.functions.timefmt import anchor, to_datetime, ts_literal
-from pagecast.operators import lookups, reports, requests, serving
+from pagecast.operators import lookups, reports, requests, serving, tables
 from pagecast.plans import jobs
 from pagecast.plans.common import AS_OF, DOMAIN, PAGE_ID, RANGE_FROM, RANGE_TO, USER_ID
-from pagecast.schemas import KEYED_TABLES, PAGE_EVENT_SCHEMA
+from pagecast.schemas import PAGE_EVENT_SCHEMA
 from pagecast.session import ensure_utc
 
 
@@ -49,11 +49,10 @@ def keyed_between(spark: SparkSession, warehouse: str, name: str, lo: dt.datetim
     dates of its time key that [lo, hi] touches, then to [lo, hi] itself."""
     ensure_utc(spark)
     time_key = jobs.DATE_OF[name]
-    keys, values = KEYED_TABLES[name]
     stored = spark.read.parquet(_path(warehouse, name))
-    return (stored.where(F.col(f"{time_key}_date").between(F.lit(lo.date()), F.lit(hi.date())))
-            .where(F.col(time_key).between(ts_literal(lo), ts_literal(hi)))
-            .select(*keys, *values))
+    return tables.latest_per_key(
+        stored.where(F.col(f"{time_key}_date").between(F.lit(lo.date()), F.lit(hi.date())))
+        .where(F.col(time_key).between(ts_literal(lo), ts_literal(hi))), name)
 
 
 def all_domains(spark: SparkSession, warehouse: str) -> DataFrame:

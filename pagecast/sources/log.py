@@ -1,4 +1,4 @@
-"""Readers for the three raw tables, in batch and as streams.
+"""Readers for the raw tables, in batch and as streams.
 
 Tables are Parquet files named after the table inside a data folder.  The
 message log can also be read straight from a Kafka topic with the same
@@ -15,11 +15,13 @@ from pagecast.session import ensure_utc
 
 PAGE_CREATE_LOG = "page_create_log"
 FEED_LINES = "feed_lines"
+NUMBERED_FEED_LINES = "numbered_feed_lines"
 LOOKUP_REQUESTS = "lookup_requests"
 
 _SCHEMAS = {
     PAGE_CREATE_LOG: LOG_SCHEMA,
     FEED_LINES: FEED_LINES_SCHEMA,
+    NUMBERED_FEED_LINES: FEED_LINES_SCHEMA,
     LOOKUP_REQUESTS: REQUESTS_SCHEMA,
 }
 
@@ -58,6 +60,11 @@ def read_feed_lines(spark: SparkSession, data_dir: str,
     return _spread(read_table(spark, data_dir, FEED_LINES), partitions)
 
 
+def read_numbered_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of a second reader of the feed, whose ``id:`` lines number all events."""
+    return read_table(spark, data_dir, NUMBERED_FEED_LINES)
+
+
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup service's request log."""
     return read_table(spark, data_dir, LOOKUP_REQUESTS)

@@ -9,6 +9,7 @@ key such as one large domain across several files.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -54,6 +55,21 @@ def write_fact_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
        .write.mode(mode).partitionBy("event_date").parquet(path))
 
 
+def replace_dates(df: DataFrame, path: str, date_col: str, dates: Sequence[dt.date]) -> None:
+    """Replace the given dates of a table that is partitioned by ``date_col``.
+
+    ``df`` holds their new rows and must not read from ``path``.  Files of other
+    dates stay as they are; a date without rows ends up with an empty file.
+    """
+    spark = df.sparkSession
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(date_col).parquet(path))
+    left = {row[0] for row in df.select(date_col).distinct().collect()}
+    for date in sorted(set(dates) - left):
+        (spark.createDataFrame([], df.drop(date_col).schema)
+         .write.mode("overwrite").parquet(f"{path}/{date_col}={date}"))
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace stored report snapshots.
 

@@ -10,38 +10,35 @@ idempotent for a replayed batch:
   batch only (dynamic partition overwrite), so a replay rewrites the same
   files instead of adding copies.
 
+Jobs take any streaming DataFrame with the columns of their source: files
+(``sources.log.stream_files``) or a Kafka topic (``sources.log.read_topic``).
+
 Ingest keeps every valid message however late it is (no watermark).  The
 windowed counts use a one-hour watermark on event time, deduplicate event ids
 within it, and emit each window once, when it closes.  The deduplicated event
-stream keeps the earliest copy of each id with keyed state, released one hour
-behind the greatest arrival time seen.
+stream keeps the earliest copy of each id and compares with what it published
+within the hour before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pagecast.functions.timefmt import format_bound, to_datetime, truncate_hour
-from pagecast.operators import dedup, feed, ingest, reports, tables
+from pagecast.functions.timefmt import format_bound, truncate_hour
+from pagecast.operators import dedup, feed, ingest, tables
 from pagecast.operators.reports import TOP_K
 from pagecast.plans import jobs as batch_jobs
-from pagecast.schemas import (
-    KEYED_TABLES,
-    PAGE_EVENT_COLUMNS,
-    PAGE_EVENT_SCHEMA,
-    WRITE_ORDER,
-)
+from pagecast.schemas import KEYED_TABLES, PAGE_EVENT_COLUMNS, PAGE_EVENT_SCHEMA
 from pagecast.session import ensure_utc
 from pagecast.sources import sinks
-from pagecast.sources.log import FEED_LINES, PAGE_CREATE_LOG, stream_feed_text, stream_files
+from pagecast.streaming import refresh
 
 LATENESS = "1 hour"
 
@@ -62,35 +59,29 @@ def _batch_writer(df: DataFrame, path: str, batch_id: int,
 
 # Feed capture -------------------------------------------------------------
 
-def start_capture(spark: SparkSession, lines_path: str, log_path: str, checkpoint: str,
-                  topic: str = "page-creates", max_files_per_trigger: int | None = None,
+def start_capture(lines: DataFrame, log_path: str, checkpoint: str, topic: str = "page-creates",
                   available_now: bool = True) -> StreamingQuery:
-    """Publish data lines of newly captured feed files to a message-log folder."""
-    ensure_utc(spark)
-    lines = stream_files(spark, lines_path, FEED_LINES, max_files_per_trigger)
+    """Publish the data lines of a stream of feed lines to a message-log folder."""
+    ensure_utc(lines.sparkSession)
     messages = feed.as_log_messages(feed.capture_feed(lines), topic)
     writer = messages.writeStream.format("parquet").option("path", log_path)
     return _start(writer, checkpoint, available_now)
 
 
-def start_capture_text(spark: SparkSession, text_path: str, log_path: str, checkpoint: str,
-                       topic: str = "page-creates", max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
-    """Publish data lines of newly written raw feed text files to a
-    message-log folder, stamped with the time their batch is processed."""
-    ensure_utc(spark)
-    lines = stream_feed_text(spark, text_path, max_files_per_trigger)
+def start_capture_text(lines: DataFrame, log_path: str, checkpoint: str,
+                       topic: str = "page-creates", available_now: bool = True) -> StreamingQuery:
+    """The same for raw feed text, stamped with the time its batch is processed."""
+    ensure_utc(lines.sparkSession)
     messages = feed.as_log_messages(feed.capture_text_lines(lines), topic)
     writer = messages.writeStream.format("parquet").option("path", log_path)
     return _start(writer, checkpoint, available_now)
 
 
-def start_capture_to_topic(spark: SparkSession, lines_path: str, servers: str, topic: str,
+def start_capture_to_topic(lines: DataFrame, servers: str, topic: str,
                            checkpoint: str) -> StreamingQuery:
     """Publish captured data lines to a Kafka topic (needs the connector; the
     Kafka sink is at-least-once, so consumers deduplicate on the event id)."""
-    ensure_utc(spark)
-    lines = stream_files(spark, lines_path, FEED_LINES)
+    ensure_utc(lines.sparkSession)
     messages = feed.capture_feed(lines).select(F.lit(None).cast("binary").alias("key"), "value")
     writer = (messages.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("topic", topic))
@@ -100,11 +91,11 @@ def start_capture_to_topic(spark: SparkSession, lines_path: str, servers: str, t
 # Ingest ----------------------------------------------------------------------
 
 def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str,
-                 snapshot_path: str | None = None) -> None:
+                 reports_path: str | None = None) -> None:
     """Write one micro-batch of log messages to the fact table, the rejects
     and the five keyed tables, each under its ``batch=<id>`` partition; with
-    ``snapshot_path``, then refresh the hourly reports when the batch's
-    newest arrival enters an hour not yet refreshed."""
+    ``reports_path``, then refresh the hourly reports for every whole hour that
+    the batch's arrival times pass."""
     out = out_dir.rstrip("/")
     parsed = ingest.parse_log(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -114,48 +105,22 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str,
         _batch_writer(rejected, f"{out}/rejects", batch_id)
         for name in KEYED_TABLES:
             _batch_writer(tables.build(name, events, keep_order=True), f"{out}/{name}", batch_id)
-        newest_hour = (parsed.agg(format_bound(truncate_hour(F.max("timestamp"))))
-                       .first()[0] if snapshot_path else None)
+        due = (refresh.advance_clock(batch.sparkSession, parsed, batch_id, f"{out}/clock")
+               if reports_path else None)
     finally:
         parsed.unpersist()
-    if newest_hour is not None:
-        refresh_on_new_hour(batch.sparkSession, out, snapshot_path, newest_hour)
-
-
-def refresh_on_new_hour(spark: SparkSession, out_dir: str, snapshot_path: str,
-                        as_of: str) -> bool:
-    """Refresh the stored reports as of the whole hour ``as_of``
-    (``yyyy-MM-dd HH:00:00``) unless that hour or a later one was refreshed
-    already, so late batches never bring back older reports; the refreshed hours are kept beside the tables so a restarted or replayed
-    stream refreshes each hour once."""
-    hour = to_datetime(as_of)
-    marker = f"{out_dir.rstrip('/')}/refreshed"
-    try:
-        done = spark.read.parquet(marker).where(F.col("as_of") >= F.lit(as_of)).count() > 0
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        done = False
-    if done:
-        return False
-    lo, hi = reports.span_bounds(hour, "hour")
-    events = read_ingested(spark, out_dir, "page_events").where(
-        F.col("event_date").between(F.lit(lo.date()), F.lit(hi.date())))
-    batch_jobs.refresh_reports(spark, dedup.first_deliveries(events), hour, snapshot_path)
-    spark.createDataFrame([(as_of,)], "as_of string").write.mode("append").parquet(marker)
-    return True
-
-
-def start_ingest(spark: SparkSession, log_path: str, out_dir: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None,
-                 available_now: bool = True,
-                 snapshot_path: str | None = None) -> StreamingQuery:
-    """Continuously ingest message-log files into the stored tables, and with
-    ``snapshot_path`` refresh the hourly reports once per arrival hour."""
-    ensure_utc(spark)
-    log = stream_files(spark, log_path, PAGE_CREATE_LOG, max_files_per_trigger)
+    if due:
+        stored = read_ingested(batch.sparkSession, out, "page_events")
+        refresh.refresh_due_reports(batch.sparkSession, stored, *due, reports_path)
+
+
+def start_ingest(log: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                 reports_path: str | None = None) -> StreamingQuery:
+    """Continuously ingest a stream of log messages into the stored tables, and
+    with ``reports_path`` refresh the hourly reports as their hours pass."""
+    ensure_utc(log.sparkSession)
     writer = log.writeStream.foreachBatch(
-        lambda df, batch_id: ingest_batch(df, batch_id, out_dir, snapshot_path))
+        lambda df, batch_id: ingest_batch(df, batch_id, out_dir, reports_path))
     return _start(writer, checkpoint, available_now)
 
 
@@ -198,86 +163,80 @@ def compact_ingested(spark: SparkSession, out_dir: str, warehouse: str) -> dict[
 
 # Deduplication and windows ----------------------------------------------------
 
-def valid_stream(spark: SparkSession, log_path: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Valid page events of a message-log file stream."""
-    ensure_utc(spark)
-    log = stream_files(spark, log_path, PAGE_CREATE_LOG, max_files_per_trigger)
+def valid_stream(log: DataFrame) -> DataFrame:
+    """Valid page events of a stream of log messages."""
+    ensure_utc(log.sparkSession)
     return ingest.flatten(ingest.parse_log(log)).select(*PAGE_EVENT_COLUMNS)
 
 
-_SEEN_SCHEMA = "ids array<string>, first_ms array<bigint>"
-DEDUP_BUCKETS = 1024
-
+def start_dedup(events: DataFrame, path: str, checkpoint: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Publish events without the copies that arrive within LATENESS of the first one.
 
-def dedup_stream(events: DataFrame, buckets: int = DEDUP_BUCKETS) -> DataFrame:
-    """Drop redelivered copies, keeping state one hour behind the greatest
-    arrival time seen; state for older event ids is released.
+    Within a micro-batch the earliest copy of an id counts, in whatever order
+    the rows come.  What was published is the memory of the job: each batch is
+    compared with the arrival hours that can still matter, and older ones are
+    not read, so neither memory nor work grows with the age of the stream.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        once = dedup.first_deliveries(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            oldest = once.agg(format_bound(F.min("ingest_ts"))).first()[0]
+            published = read_deduplicated(spark, path, before_batch=batch_id) if oldest else None
+            fresh = once
+            if published is not None:
+                reach = F.to_timestamp(F.lit(oldest)) - F.expr(f"INTERVAL {LATENESS}")
+                seen = (published.where(F.col("arrival_hour") >= truncate_hour(reach))
+                        .select(F.col("report_id").alias("seen_id"), F.col("ingest_ts").alias("seen_ts")))
+                fresh = once.join(seen, (F.col("report_id") == F.col("seen_id")) & (
+                    F.col("ingest_ts") < F.col("seen_ts") + F.expr(f"INTERVAL {LATENESS}")), "left_anti")
+            _batch_writer(fresh.withColumn("arrival_hour", truncate_hour(F.col("ingest_ts"))),
+                          path, batch_id, ("arrival_hour",))
+        finally:
+            once.unpersist()
+
+    return _start(events.writeStream.foreachBatch(publish), checkpoint, available_now)
+
+
+def read_deduplicated(spark: SparkSession, path: str,
+                      before_batch: int | None = None) -> DataFrame | None:
+    """What :func:`start_dedup` published, with its ``arrival_hour``; None before the first batch."""
+    schema = T.StructType([*PAGE_EVENT_SCHEMA, T.StructField("arrival_hour", T.TimestampType()),
+                           T.StructField("batch", T.LongType())])
+    try:
+        stored = spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+    if before_batch is not None:
+        stored = stored.where(F.col("batch") < before_batch)
+    return stored.drop("batch")
 
-    Within a micro-batch the earliest copy of an id is the one kept, whatever
-    order the batch's rows arrive in, so the first delivery always appears;
-    a later copy appears only after its id's state has been released.
 
-    Event ids are hashed into ``buckets`` groups.  Each group's state maps the
-    ids emitted within the retention to their arrival, and each call handles
-    all of a group's rows of a micro-batch with vectorised pandas, so the
-    number of Python calls per batch is bounded by ``buckets``, not by the
-    number of events.  Choose ``buckets`` so that an hour's ids divided by it
-    stays in the thousands.
-    """
-    order = list(WRITE_ORDER)
-    columns = list(PAGE_EVENT_COLUMNS)
-
-    # Defined here so that it is shipped to the workers by value.
-    def first_copies(key, batches, state):
-        watermark = state.getCurrentWatermarkMs()
-        seen = dict(zip(*state.get)) if state.exists else {}
-        seen = {i: t for i, t in seen.items() if t >= watermark}
-        frames = [] if state.hasTimedOut else [f for f in batches if len(f)]
-        fresh = None
-        if frames:
-            rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-            rows = rows.sort_values(["report_id", *order], kind="stable")
-            firsts = rows.drop_duplicates("report_id", keep="first")
-            fresh = firsts[~firsts["report_id"].isin(seen.keys())]
-            arrivals = fresh["ingest_ts"].astype("datetime64[ns]").astype("int64") // 1_000_000
-            seen.update(zip(fresh["report_id"].tolist(), arrivals.tolist()))
-        if seen:
-            state.update((list(seen.keys()), list(seen.values())))
-            state.setTimeoutTimestamp(max(watermark, *seen.values()) + 1)
-        elif state.exists:
-            state.remove()
-        if fresh is not None and len(fresh):
-            yield fresh[columns]
-
-    bucket = F.pmod(F.xxhash64("report_id"), F.lit(buckets))
-    return (events.withWatermark("ingest_ts", LATENESS)
-            .withColumn("_bucket", bucket)
-            .groupBy("_bucket")
-            .applyInPandasWithState(first_copies, PAGE_EVENT_SCHEMA, _SEEN_SCHEMA,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
-
-
-def _windows_counted_once(events: DataFrame, length: str, slide: str | None = None) -> DataFrame:
+def _windows_counted_once(events: DataFrame, length: str, slide: str | None = None,
+                          bots_only: bool = False) -> DataFrame:
     """Assign each event to its event-time windows and keep one copy of each
     event id per window.
 
-    The watermark trails the greatest event time by one hour.  Keying the
+    The watermark trails the greatest event time by LATENESS.  Keying the
     deduplication on the window makes lateness a property of the window, as
     in the aggregation that follows: a copy is dropped, and its state freed,
     only once its window has closed (window end at or before the watermark).
     """
-    window = F.window("event_ts", length, slide) if slide else F.window("event_ts", length)
-    return (events.withWatermark("event_ts", LATENESS)
-            .withColumn("window", window)
+    rows = events.withWatermark("event_ts", LATENESS)
+    if bots_only:
+        # Other events are dropped before they take up state, but move the
+        # watermark: Spark keeps a condition on event time above it.
+        rows = rows.where(F.when(F.col("event_ts").isNotNull(), F.col("user_is_bot")))
+    return (rows.withColumn("window", F.window("event_ts", length, slide))
             .dropDuplicates(["report_id", "window"]))
 
 
 def hourly_domain_stream(events: DataFrame, bots_only: bool = False) -> DataFrame:
     """One-hour tumbling event-time counts per domain, emitted when closed."""
-    rows = _windows_counted_once(events, "1 hour")
-    if bots_only:
-        rows = rows.where(F.col("user_is_bot"))
+    rows = _windows_counted_once(events, "1 hour", bots_only=bots_only)
     measure = "created_by_bots" if bots_only else "pages"
     counts = rows.groupBy("window", "domain").agg(F.count(F.lit(1)).alias(measure))
     return counts.select(F.col("window.start").alias("window_start"),

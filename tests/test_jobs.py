@@ -3,6 +3,7 @@ versions, round trips and consistency between reports."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 
@@ -142,14 +143,28 @@ def test_merge_matches_full_build_and_is_idempotent(spark, data_dir, events, spl
     log = read_log(spark, data_dir)
     cut = F.to_timestamp(F.lit(split))
     base = fresh(spark, "merge")
-    getattr(jobs, first_writer)(spark, log.where(F.col("timestamp") < cut), f"{base}/v1")
-    later = log.where(F.col("timestamp") >= cut)
-    jobs.merge_log_into_tables(spark, later, f"{base}/v1", f"{base}/v2")
-    jobs.merge_log_into_tables(spark, later, f"{base}/v2", f"{base}/v3")
-    for name in tables.BUILDERS:
-        full = spark_rows(tables.build(name, events))
-        assert spark_rows(jobs.read_keyed(spark, f"{base}/v2/{name}", name)) == full, name
-        assert spark_rows(jobs.read_keyed(spark, f"{base}/v3/{name}", name)) == full, name
+    getattr(jobs, first_writer)(spark, log.where(F.col("timestamp") < cut), base)
+    full = {name: spark_rows(tables.build(name, events)) for name in tables.BUILDERS}
+
+    def files():
+        return {row[0] for name in full for row in spark.read.parquet(f"{base}/{name}")
+                .select(F.concat(F.input_file_name(), F.col("_metadata.file_modification_time")
+                                 .cast("string"))).distinct().collect()}
+
+    before = files()
+    for _ in range(2):
+        jobs.merge_log_into_tables(log.where(F.col("timestamp") >= cut), base)
+        assert before < files()
+        for name in full:
+            assert spark_rows(jobs.read_keyed(spark, f"{base}/{name}", name)) == full[name], name
+    date = dt.date(2024, 5, 7)
+    other = {f for f in spark.read.parquet(f"{base}/users").inputFiles() if str(date) not in f}
+    for name in full:
+        jobs.compact_table(spark, base, name, [date] if name == "users" else None)
+        assert spark_rows(jobs.read_keyed(spark, f"{base}/{name}", name)) == full[name], name
+        if name != "users":
+            assert spark.read.parquet(f"{base}/{name}").count() == sum(full[name].values())
+    assert other and other <= set(spark.read.parquet(f"{base}/users").inputFiles())
 
 
 def test_ingest_rerun_changes_nothing(spark, data_dir):
