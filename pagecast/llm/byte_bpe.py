@@ -43,13 +43,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from pagecast.llm.batches import limit_batch_bytes
+from pagecast.llm.batches import limit_batch_bytes, limit_plan_text
 
 #: Splits texts into the words that are encoded separately.
 WORD_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"""
                 r"""| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 2_000_000
 COMMON_FROM_DOCS = 8_000
 MAX_FOLD_BYTES = 64
 
@@ -189,7 +189,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     With ``decode``, also ``decoded``: the bytes that the ids stand for.  That
     saves a Python worker per task against :func:`decode_tokens` afterwards.
     """
-    context = limit_batch_bytes(docs.sparkSession).sparkContext
+    context = limit_plan_text(limit_batch_bytes(docs.sparkSession, BLOCK_BYTES)).sparkContext
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_field = StructField("id", rows.schema["id"].dataType)
     shared = context.broadcast((ranks, _common_words(
