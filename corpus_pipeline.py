@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagecast.llm import byte_bpe, language, line_templates, mixing, near_duplicates
+from pagecast.llm.batches import limit_plan_text
 from pagecast.session import shared_dir
 
 #: A document stays if known languages together hold at least this share of its letters.
@@ -90,6 +91,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in turn; each one's result is stored before the next reads it."""
+    limit_plan_text(spark)
     shared_dir(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES[:-1]:
