@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagecast.operators import dedup, recovery
 from pagecast.plans import jobs
-from pagecast.schemas import PAGE_EVENT_COLUMNS
+from pagecast.schemas import PAGE_EVENT_COLUMNS, REJECT_SCHEMA
 from pagecast.session import run_dir
 from pagecast.sources import sinks
 from pagecast.sources.log import read_log, read_numbered_feed_lines
@@ -51,7 +51,7 @@ def add_reingested_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
     """Move rejects with a readable but oddly written event time into the tables,
     and return them as page events."""
     path = f"{warehouse.rstrip('/')}/rejects"
-    rejects = spark.read.parquet(path)
+    rejects = spark.read.schema(REJECT_SCHEMA).parquet(path)
     staged = run_dir(spark, "reingest")
     recovery.reingested_rejects(rejects).write.parquet(f"{staged}/events")
     events = spark.read.parquet(f"{staged}/events")

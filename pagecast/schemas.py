@@ -82,6 +82,10 @@ WRITE_ORDER = ["ingest_ts", "partition", "seq"]
 
 REJECT_COLUMNS = ["partition", "offset", "line"]
 
+# The stored rejects; a table without any has no file to take the schema from.
+REJECT_SCHEMA = """partition int, offset bigint, line string, reason string, timestamp timestamp,
+    arrival_date date"""
+
 # Keyed tables: name -> (key columns, value columns).
 KEYED_TABLES = {
     "domains": (["domain", "uri"], []),
