@@ -40,7 +40,13 @@ NGRAM = 5
 THRESHOLD = 0.8
 TARGET_RECALL = 0.999
 MAX_HASHES = 64
-BLOCK_NODES = 64
+
+#: Blocks of sets that are compared with each other hold about this much.
+BLOCK_NODES = 2048
+BLOCK_BYTES = 4_000_000
+
+#: Different n-grams that are counted in one matrix product.
+COUNTED = 2048
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -104,14 +110,31 @@ def _similar(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.loc[keep, ["a", "b"]]
 
 
+def _columns_of(sets: list[np.ndarray], shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the sets hold a shared n-gram: its place in ``shared``, ascending, and the set."""
+    ngrams = np.concatenate(sets)
+    at = np.minimum(np.searchsorted(shared, ngrams), len(shared) - 1)
+    found = shared[at] == ngrams
+    at, owner = at[found], np.repeat(np.arange(len(sets)), [len(x) for x in sets])[found]
+    order = np.argsort(at, kind="stable")
+    return at[order], owner[order]
+
+
 def _common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Sizes of the intersections of all pairs of two lists of sets."""
     shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
     counts = np.zeros((len(left), len(right)), np.float32)
-    for part in np.array_split(shared, -(-len(shared) // 16_384)) if len(shared) else ():
-        a, b = (np.stack([np.isin(part, x, assume_unique=True) for x in side]).astype(np.float32)
-                for side in (left, right))
-        counts += a @ b.T
+    if not len(shared):
+        return counts
+    sides = [(len(side), *_columns_of(side, shared)) for side in (left, right)]
+    for first in range(0, len(shared), COUNTED):
+        holds = []
+        for n, at, owner in sides:
+            begin, end = np.searchsorted(at, (first, first + COUNTED))
+            matrix = np.zeros((n, COUNTED), np.float32)
+            matrix[owner[begin:end], at[begin:end] - first] = 1
+            holds.append(matrix)
+        counts += holds[0] @ holds[1].T
     return counts
 
 
@@ -126,34 +149,53 @@ def _similar_pairs(left: list[bytes], right: list[bytes]) -> np.ndarray:
 def _links_between_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for row in frame.itertuples():
-            similar = _similar_pairs(row.apart_ngrams, row.all_ngrams)
-            similar &= row.apart_groups[:, None] != row.all_groups
+            similar = _similar_pairs(row.a_ngrams, row.b_ngrams)
+            similar &= row.a_groups[:, None] != row.b_groups
             i, j = np.nonzero(similar)
-            yield pd.DataFrame({"a": row.apart_nodes[i], "b": row.all_nodes[j],
-                                "group": row.all_groups[j]}).drop_duplicates(["a", "group"])[["a", "b"]]
+            yield pd.DataFrame({"a": row.a_nodes[i], "b": row.b_nodes[j],
+                                "group": row.b_groups[j]}).drop_duplicates(["a", "group"])[["a", "b"]]
+
+
+def _block_count(nodes: Column) -> Column:
+    """Blocks for a number of nodes whose sets have the sum of ``bytes``."""
+    return F.greatest(F.ceil(nodes / BLOCK_NODES),
+                      F.ceil(F.sum("bytes") / BLOCK_BYTES)).alias("blocks")
+
+
+def _blocks(rows: DataFrame, key: str, side: str, columns: dict[str, str]) -> DataFrame:
+    """Rows (key, blocks, <side>_block) with lists of the given columns of the block's nodes."""
+    listed = rows.groupBy(key, "blocks", F.pmod(F.xxhash64("node"), F.col("blocks"))
+                          .alias(f"{side}_block")).agg(F.collect_list(F.struct(*columns)).alias("nodes"))
+    return listed.select(key, "blocks", f"{side}_block",
+                         *[F.col("nodes")[c].alias(f"{side}_{name}") for c, name in columns.items()])
+
+
+def _meet(a: DataFrame, b: DataFrame, key: str, first: Column) -> DataFrame:
+    """Each block of ``a`` beside the blocks of ``b`` from number ``first`` on with its key.
+
+    The pairs are dealt out by key and block of ``b``, so a large group is shared
+    by as many tasks as it has blocks.  Comparing takes longer than the size of the
+    blocks suggests, so the number of tasks is set and not left to be lowered.
+    """
+    tasks, keys = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions")), [key, "b_block"]
+    a = a.withColumn("b_block", F.explode(F.sequence(first, F.col("blocks") - 1))).drop("blocks")
+    return a.repartition(tasks, *keys).join(b.drop("blocks").repartition(tasks, *keys), keys)
 
 
 def _links_between_groups(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """Links from nodes outside the largest group of their bucket to other groups in it.
 
-    ``placed`` has rows (bucket, node, component).
+    ``placed`` has rows (bucket, node, component, bytes).
     """
-    groups = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    groups = placed.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
     mixed = (groups.groupBy("bucket").agg(
         F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"),
-        F.ceil(F.sum("n") / BLOCK_NODES).alias("blocks")).where("groups > 1"))
-    members = (placed.join(mixed, "bucket").join(sets, "node")
-               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))))
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        listed = rows.groupBy("bucket", "block").agg(
-            F.collect_list(F.struct("node", "component", "ngrams")).alias("nodes"))
-        return listed.select("bucket", F.col("nodes.node").alias(f"{name}_nodes"),
-                             F.col("nodes.component").alias(f"{name}_groups"),
-                             F.col("nodes.ngrams").alias(f"{name}_ngrams"))
-
-    apart = blocks(members.where("component <> largest.component"), "apart")
-    return (apart.join(blocks(members, "all"), "bucket").drop("bucket")
+        _block_count(F.sum("n"))).where("groups > 1"))
+    members = placed.join(mixed, "bucket").join(sets, "node")
+    columns = {"node": "nodes", "component": "groups", "ngrams": "ngrams"}
+    apart = _blocks(members.where("component <> largest.component"), "bucket", "a", columns)
+    return (_meet(apart, _blocks(members, "bucket", "b", columns), "bucket", F.lit(0).cast("long"))
             .mapInPandas(_links_between_blocks, "a long, b long")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -174,14 +216,11 @@ def _link_counts(classes: DataFrame, sets: DataFrame) -> DataFrame:
 
     ``classes`` has rows (node, component).
     """
-    sizes = classes.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("blocks"))
-    listed = (classes.join(sizes, "component").join(sets, "node")
-              .groupBy("component", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
-              .agg(F.collect_list(F.struct("node", "ngrams")).alias("nodes")))
-    a, b = (listed.select("component", F.col("block").alias(f"{name}_block"),
-                          F.col("nodes.node").alias(f"{name}_nodes"),
-                          F.col("nodes.ngrams").alias(f"{name}_ngrams")) for name in ("a", "b"))
-    return (a.join(b, "component").where("a_block <= b_block").drop("component")
+    sized = classes.join(sets.withColumn("bytes", F.octet_length("ngrams")), "node")
+    members = sized.join(sized.groupBy("component").agg(_block_count(F.count("*"))), "component")
+    a, b = (_blocks(members, "component", side, {"node": "nodes", "ngrams": "ngrams"})
+            for side in ("a", "b"))
+    return (_meet(a, b, "component", F.col("a_block"))
             .mapInPandas(_count_links, "node long, n_links long")
             .groupBy("node").agg(F.sum("n_links").alias("n_links")))
 
@@ -228,7 +267,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                  .alias("b")), sets).checkpoint()
 
     groups = connected_components(links)
-    placed = (met.select("bucket", "node").join(groups, "node", "left")
+    sizes = sets.select("node", F.octet_length("ngrams").alias("bytes"))
+    placed = (met.select("bucket", "node").join(sizes, "node").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     more = _links_between_groups(placed, sets).checkpoint()
 

@@ -135,7 +135,9 @@ def test_hot_group_of_near_copies_is_one_class(spark):
     assert found.select("class_id").distinct().count() == 1
 
 
-def test_every_link_of_near_copies_is_counted(spark):
+@pytest.mark.parametrize("block_nodes", [16, 2048])
+def test_every_link_of_near_copies_is_counted(spark, monkeypatch, block_nodes):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", block_nodes)
     # Neighbours in a drifting row of texts are similar, its ends are not.
     base = prose(9, 400)
     rows = [(i, " ".join([*(f"edit{j}" for j in range(i)), *base[i:]])) for i in range(100)]
@@ -148,6 +150,16 @@ def test_every_link_of_near_copies_is_counted(spark):
     assert len(set(expected.values())) > 2 and expected[1000] == 4
 
 
+def test_common_counts_equal_plain_intersections(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COUNTED", 7)
+    rng = np.random.default_rng(1)
+    left, right = ([np.unique(rng.integers(0, 60, n)).astype(np.uint64) for n in sizes]
+                   for sizes in ([1, 5, 40, 90], [30, 2, 70]))
+    expected = [[len(np.intersect1d(a, b)) for b in right] for a in left]
+    assert near_duplicates._common_counts(left, right).tolist() == expected
+    assert not near_duplicates._common_counts(left, [np.array([99], np.uint64)]).any()
+
+
 def test_substrings_match_brute_force(docs, empty):
     seen: dict[tuple, int] = {}
     for i, text in texts_of(docs):
