@@ -162,24 +162,30 @@ def _block_count(nodes: Column) -> Column:
                       F.ceil(F.sum("bytes") / BLOCK_BYTES)).alias("blocks")
 
 
-def _blocks(rows: DataFrame, key: str, side: str, columns: dict[str, str]) -> DataFrame:
-    """Rows (key, blocks, <side>_block) with lists of the given columns of the block's nodes."""
-    listed = rows.groupBy(key, "blocks", F.pmod(F.xxhash64("node"), F.col("blocks"))
-                          .alias(f"{side}_block")).agg(F.collect_list(F.struct(*columns)).alias("nodes"))
-    return listed.select(key, "blocks", f"{side}_block",
-                         *[F.col("nodes")[c].alias(f"{side}_{name}") for c, name in columns.items()])
+def _block_pairs(a: DataFrame, b: DataFrame, key: str, first: Column | None,
+                 columns: dict[str, str]) -> DataFrame:
+    """Blocks of the nodes in ``a`` beside blocks of those in ``b`` with the same key.
 
-
-def _meet(a: DataFrame, b: DataFrame, key: str, first: Column) -> DataFrame:
-    """Each block of ``a`` beside the blocks of ``b`` from number ``first`` on with its key.
-
-    The pairs are dealt out by key and block of ``b``, so a large group is shared
+    Nodes are dealt out once, by key and block of ``b``, so a large group is shared
     by as many tasks as it has blocks.  Comparing takes longer than the size of the
     blocks suggests, so the number of tasks is set and not left to be lowered.
+    ``first`` is the least block of ``b`` that a block of ``a`` meets, all by default.
     """
     tasks, keys = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions")), [key, "b_block"]
-    a = a.withColumn("b_block", F.explode(F.sequence(first, F.col("blocks") - 1))).drop("blocks")
-    return a.repartition(tasks, *keys).join(b.drop("blocks").repartition(tasks, *keys), keys)
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    if first is None:
+        first = F.lit(0).cast("long")
+    a = a.withColumn("a_block", own).withColumn(
+        "b_block", F.explode(F.sequence(first, F.col("blocks") - 1)))
+
+    def listed(rows: DataFrame, side: str, blocks: list[str]) -> DataFrame:
+        nodes = rows.repartition(tasks, *keys).groupBy(*blocks).agg(
+            F.collect_list(F.struct(*columns)).alias("nodes"))
+        return nodes.select(*blocks, *[F.col("nodes")[c].alias(f"{side}_{name}")
+                                       for c, name in columns.items()])
+
+    return listed(a, "a", [*keys, "a_block"]).join(
+        listed(b.withColumn("b_block", own), "b", keys), keys)
 
 
 def _links_between_groups(placed: DataFrame, sets: DataFrame) -> DataFrame:
@@ -191,11 +197,13 @@ def _links_between_groups(placed: DataFrame, sets: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
     mixed = (groups.groupBy("bucket").agg(
         F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"),
-        _block_count(F.sum("n"))).where("groups > 1"))
+        F.sum("n").alias("nodes"), _block_count(F.sum("n")))
+        # With up to three nodes, all pairs have been compared by way of the least and greatest.
+        .where("groups > 1 AND nodes > 3"))
     members = placed.join(mixed, "bucket").join(sets, "node")
     columns = {"node": "nodes", "component": "groups", "ngrams": "ngrams"}
-    apart = _blocks(members.where("component <> largest.component"), "bucket", "a", columns)
-    return (_meet(apart, _blocks(members, "bucket", "b", columns), "bucket", F.lit(0).cast("long"))
+    apart = members.where("component <> largest.component")
+    return (_block_pairs(apart, members, "bucket", None, columns)
             .mapInPandas(_links_between_blocks, "a long, b long")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -218,9 +226,8 @@ def _link_counts(classes: DataFrame, sets: DataFrame) -> DataFrame:
     """
     sized = classes.join(sets.withColumn("bytes", F.octet_length("ngrams")), "node")
     members = sized.join(sized.groupBy("component").agg(_block_count(F.count("*"))), "component")
-    a, b = (_blocks(members, "component", side, {"node": "nodes", "ngrams": "ngrams"})
-            for side in ("a", "b"))
-    return (_meet(a, b, "component", F.col("a_block"))
+    return (_block_pairs(members, members, "component", F.col("a_block"),
+                         {"node": "nodes", "ngrams": "ngrams"})
             .mapInPandas(_count_links, "node long, n_links long")
             .groupBy("node").agg(F.sum("n_links").alias("n_links")))
 
