@@ -1,7 +1,10 @@
-"""Session settings that bound the memory of workers and of the driver."""
+"""Session settings that bound the memory of workers and of the driver, and the disk of jobs."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BATCH_BYTES = 8_000_000
@@ -29,3 +32,21 @@ def limit_plan_text(spark: SparkSession) -> SparkSession:
     """
     spark.conf.set("spark.sql.maxPlanStringLength", PLAN_TEXT)
     return spark
+
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def finished_shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each step inside as soon as the step ends.
+
+    Otherwise they stay until the driver's garbage collection finds them, and a
+    job of many checkpointed steps holds the files of all of them at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
