@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagecast.llm import byte_bpe, language, line_templates, mixing, near_duplicates
-from pagecast.llm.batches import limit_plan_text
+from pagecast.llm.batches import finished_shuffles_removed, limit_plan_text
 from pagecast.session import shared_dir
 
 #: A document stays if known languages together hold at least this share of its letters.
@@ -95,5 +95,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     shared_dir(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES[:-1]:
-        docs = stage(spark, docs, sf_dir).checkpoint()
+        with finished_shuffles_removed(spark):
+            docs = stage(spark, docs, sf_dir).checkpoint()
     return STAGES[-1][1](spark, docs, sf_dir)
