@@ -8,6 +8,8 @@ slides over each candidate string (a long run of key characters that mixes
 digits and letters, in one case or both); the counts of its characters change by one character in
 and one out per step, and with them the window's Shannon entropy.  Windows at
 or above the limit of the string's character class are joined into spans.
+Titles, paths and class names of mixed case have the entropy of a key, but they
+consist of words: a window counts only if letters and digits also alternate in it.
 An allow list keeps well-known harmless strings, such as UUIDs, out of these
 spans; it never hides a known form.
 
@@ -20,6 +22,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -34,6 +37,12 @@ KNOWN_KINDS = ("assign", "access", "hex")
 #: Lowest entropy, in bits per character, of a random-looking window.
 CLASS_LIMITS = {"entropy_hex": 2.9, "entropy_single": 3.2, "entropy_mixed": 3.7}
 
+#: A random window of mixed case changes this often between kinds of characters.
+MIN_BREAKS = 4
+
+#: Characters of another kind than the one before, but for capitals that start a word.
+_BREAK = re.compile(r"(?<=[a-z0-9])[A-Z](?![a-z]{2})|(?<=[A-Za-z])[0-9]|(?<=[0-9])[a-z]")
+
 #: Strings that look random but are no secrets.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUID
@@ -81,6 +90,13 @@ def window_entropies(value: str, window: int = WINDOW) -> Iterator[float]:
             counts[gone] -= 1
 
 
+def window_breaks(value: str, window: int = WINDOW) -> list[int]:
+    """How often the kind of character changes inside each window of a string."""
+    marks = {m.start() for m in _BREAK.finditer(value)}
+    before = list(accumulate((i in marks for i in range(len(value))), initial=0))
+    return [before[i + window] - before[i + 1] for i in range(len(value) - window + 1)]
+
+
 def character_class(value: str) -> str | None:
     """The class whose limit a string has to reach; None for plain words and numbers.
 
@@ -114,8 +130,9 @@ def random_spans(text: str, allowed: Sequence[re.Pattern]) -> Iterator[_Span]:
         if kind is None or any(p.fullmatch(value) for p in allowed):
             continue
         start = end = None
+        breaks = window_breaks(value) if kind == "entropy_mixed" else None
         for i, entropy in enumerate(window_entropies(value)):
-            if entropy < CLASS_LIMITS[kind]:
+            if entropy < CLASS_LIMITS[kind] or breaks and breaks[i] < MIN_BREAKS:
                 continue
             if end is not None and i > end:
                 yield kind, match.start() + start, match.start() + end
