@@ -1,7 +1,7 @@
 """Fingerprints of texts that can be added, subtracted and compared.
 
 A text is the multiset of its passages: paragraphs, cut again after each
-sentence.  Each passage hashes to a wide vector of LANES signs, +1 or -1.  The
+sentence, and long sentences cut into phrases.  Each passage hashes to a wide vector of LANES signs, +1 or -1.  The
 text's vector is their sum, lane by lane, modulo MODULUS.
 
 * The order of passages has no effect, and equal texts have equal vectors.
@@ -22,8 +22,14 @@ from pyspark.sql import functions as F
 LANES = 128
 MODULUS = 1 << 16
 
-#: Ends a passage: line breaks, or white space after a full stop or similar.
-_PASSAGE_END = r"\n+|(?<=[.!?])\s+"
+#: Ends a passage: line breaks, white space after a full stop or similar, and
+#: the full stops of scripts that put no space after them.
+_PASSAGE_END = r"\n+|(?<=[.!?])\s+|(?<=[。！？।؟۔])\s*"
+
+#: Passages of more characters than this are cut again, after commas and the
+#: like and after words of five characters: places that move along with the text.
+LONG_PASSAGE = 200
+_PHRASE_END = r"(?<=[,;:，、；：،])\s*|(?<=\s\S{5})\s+"
 
 # Two lanes are counted in one number, as its lower and its upper half.
 _HALF = 32
@@ -39,8 +45,9 @@ def text_key(text: Column) -> Column:
 def fingerprint_texts(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """One row (key, lanes) per different text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    passages = texts.select(text_key(text).alias("key"), F.posexplode(
-        F.split(text, _PASSAGE_END)).alias("at", "passage"))
+    short = F.flatten(F.transform(F.split(text, _PASSAGE_END), lambda passage: F.when(
+        F.length(passage) > LONG_PASSAGE, F.split(passage, _PHRASE_END)).otherwise(F.array(passage))))
+    passages = texts.select(text_key(text).alias("key"), F.posexplode(short).alias("at", "passage"))
     hashed = passages.select(
         "key", (F.col("at") == 0).cast("long").alias("first"),
         (F.col("passage") != "").cast("long").alias("one"),

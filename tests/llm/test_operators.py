@@ -301,6 +301,28 @@ def test_random_keys_of_one_case_are_found():
     assert not list(secrets.random_spans("/2024/05/ten-quick-meals-for-busy-people antidisestablishmentarianism", []))
 
 
+def test_random_keys_of_mixed_case_are_found_and_titles_and_paths_are_not():
+    for text in ("https://example.org/wiki/Battle_of_Stalingrad_1942_Memorial",
+                 "News/2024/05/Ten-Quick-Meals-For-Busy-People",
+                 "src/main/java/org/sample2/UserAccountServiceImplV2Test",
+                 "Sha256PasswordHasherV3Factory", "iPhone-15-Pro-Max-256GB-Review-2023"):
+        assert not list(secrets.random_spans(text, []))
+    rng = random.Random(12)  # the keys are made up for the test
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"
+    keys = ["".join(rng.choice(letters) for _ in range(40)) for _ in range(500)]
+    found = [list(secrets.random_spans(f"Docs/Page {key}.", [])) for key in keys]
+    assert sum(map(bool, found)) >= 495
+
+
+def test_fingerprints_of_texts_without_sentences_show_a_kept_half(spark):
+    words = prose(77, 400)
+    texts = [" ".join(words), "$ ".join(words), "，".join(words), "。".join(words)]
+    edited = [text[:len(text) // 2] + " ".join(prose(78, 200)) for text in texts]
+    rows = spark.createDataFrame(list(zip(range(4), texts, edited)), "id int, text string, edited string")
+    for row in fingerprints.compare_texts(rows, "text", {"edited": "edited"}).collect():
+        assert 0.2 < row["near_edited"] < 0.9
+
+
 def test_window_entropy_matches_its_definition():
     value = "abcabcaabbccxyz0123456789"
     for i, entropy in enumerate(secrets.window_entropies(value, 8)):
