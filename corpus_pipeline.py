@@ -29,6 +29,12 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select(columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as one column beside its key, so that no names can clash."""
+    return docs.select(near_duplicates.row_hash("doc_id", "text").alias("row"),
+                       F.struct("*").alias("doc"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in languages that the labels teach; others and those without letters go.
 
@@ -37,37 +43,42 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language.learn_languages(docs)
     if not model.languages:
         return docs
-    found = docs.withColumn("_found", language.identify_language(spark, model, F.col("text")))
-    return found.where((F.col("_found.lang") != language.UNKNOWN)
-                       & (F.col("_found.known") >= MIN_LANGUAGE_SHARE)).select(docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), language.identify_language(
+        spark, model, F.col("text")).alias("found"))
+    return found.where((F.col("found.lang") != language.UNKNOWN)
+                       & (F.col("found.known") >= MIN_LANGUAGE_SHARE)).select("doc.*")
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines that recur across documents out of the texts."""
+    """Take lines that recur across documents out of the texts; null texts stay null."""
     return _with_text(line_templates.drop_recurring_lines(docs), docs.columns)
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
+    """Keep the first document of each class of near duplicates.
+
+    A document without words is a class of its own; of repeated rows one stays.
+    """
     found = near_duplicates.near_duplicates(docs)
     first = (found.groupBy("class").agg(F.min(F.struct("doc_id", "row")).alias("first"))
-             .select(F.col("first.row").alias("_row")))
-    keyed = docs.withColumn("_row", near_duplicates.row_hash("doc_id", "text"))
-    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+             .select(F.col("first.row").alias("row")))
+    return (_keyed(docs).join(first, "row", "left_semi").dropDuplicates(["row"])
+            .select("doc.*"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents as the mix of sources asks.
 
-    A document appears as often as the mix takes its words, rounded.
+    A document appears as often as the mix takes its words, rounded; one without words goes.
     """
-    keyed = docs.withColumn("_row", near_duplicates.row_hash("doc_id", "text"))
-    turns = (mixing.mix(keyed, id_col="_row").where("size > 0").groupBy("_row")
-             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_turns"))
-             .where("_turns > 0"))
-    return (keyed.join(turns, "_row")
-            .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_turns"))))
-            .select(docs.columns))
+    keyed = _keyed(docs)
+    turns = (mixing.mix(keyed.select("row", "doc.text", "doc.source"), id_col="row")
+             .where("size > 0").groupBy("row")
+             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("turns"))
+             .where("turns > 0"))
+    return (keyed.join(turns, "row")
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("turns"))))
+            .select("doc.*"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
