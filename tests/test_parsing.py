@@ -139,3 +139,11 @@ def test_capture_from_raw_feed_text(spark):
     assert {r["captured_at"] for r in rows} == {dt.datetime(2024, 1, 1, 3, 0)}
     default = feed.capture_text_lines(read_feed_text(spark, path)).collect()
     assert len(default) == 3 and all(r["captured_at"] is not None for r in default)
+
+
+def test_each_message_is_parsed_once(spark):
+    log = log_frame(spark, [(0, "03:00:00", "data: {}")])
+    plan = ingest.parse_log(log)._jdf.queryExecution().optimizedPlan().toString()
+    # One parse of the message and one of its payload; a mark is made and compared once for each.
+    assert plan.lower().count("from_json(") + plan.lower().count("jsontostructs(") == 2
+    assert plan.count("xxhash64(") == 4
