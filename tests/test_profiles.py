@@ -9,6 +9,7 @@ import datetime as dt
 import json
 from collections import Counter, defaultdict
 
+from pagecast.operators import field_profile
 from pagecast.operators.creators import peak_creation_hours
 from pagecast.operators.field_profile import profile_event_fields
 from pagecast.plans import profiles
@@ -84,3 +85,10 @@ def test_profile_of_the_log_equals_a_plain_one(spark, data_root):
     got = {(r["path"], r["json_type"]): r["messages"]
            for r in profiles.profile_event_fields(spark, folder).collect()}
     assert got == dict(expected)
+
+
+def test_each_value_is_asked_for_its_type_once(spark):
+    log = log_frame(spark, [(0, "03:00:00", 'data: {"a": 1}')])
+    plan = field_profile._places(log, 2)._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the payload as a whole, then once in each of the two levels.
+    assert plan.count("schemaOfVariant") == 3
