@@ -44,6 +44,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from pagecast.llm.batches import limit_batch_bytes, limit_plan_text
+from pagecast.session import shared_dir
 
 #: Splits texts into the words that are encoded separately.
 WORD_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"""
@@ -66,18 +67,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
                 for token, rank in (line.split() for line in file if line.strip())}
 
 
-def with_ranks(ranks: dict[bytes, int],
-               body: Callable[[Callable[[Column], Column]], Column]) -> Column:
-    """``body`` gets a column function: bytes in hex to rank, null for bytes that are no token.
-
-    The literal stands in the plan once, however often ``body`` looks up a rank.
-    """
+def rank_table(ranks: dict[bytes, int]) -> Column:
+    """The ranks as a literal, some megabytes large: make it once for all plans of a job."""
     maps: list[dict[str, int]] = [{} for _ in range(_MAPS)]
     for token, rank in ranks.items():
         key = token.hex().upper()
         maps[zlib.crc32(key.encode()) % _MAPS][key] = rank
-    literal = F.from_json(F.lit(json.dumps(maps)), "array<map<string,bigint>>")
+    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,bigint>>")
 
+
+def with_ranks(literal: Column, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``body`` gets a column function: bytes in hex to rank, null for bytes that are no token.
+
+    The literal of :func:`rank_table` stands in the plan once, however often ``body``
+    looks up a rank.
+    """
     def rank_of(table: Column, token: Column) -> Column:
         place = F.crc32(token.cast("binary")).bitwiseAND(_MAPS - 1).cast("int")
         return F.get(table, place)[token]
@@ -167,12 +171,17 @@ def _lists(values: np.ndarray, sizes: np.ndarray, picked: np.ndarray) -> np.ndar
 
 
 def _common_words(rows: DataFrame, merged: Callable[[Column], Column]) -> _Common:
-    """The short words of at most about COMMON_FROM_DOCS documents, picked by a hash."""
+    """The short words of at most about COMMON_FROM_DOCS documents, picked by a hash.
+
+    They are stored before they are merged: adaptive execution describes a plan with
+    shuffles over and over, and the ranks in it would fill the driver's memory.
+    """
+    shared_dir(rows.sparkSession)
     share = max(1, -(-rows.count() // COMMON_FROM_DOCS))
     words = (rows.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
              .select(F.explode(split_words(F.col("text"))).alias("word")).distinct()
              .select(F.col("word").cast("binary").alias("word"))
-             .where(F.length("word") <= MAX_FOLD_BYTES))
+             .where(F.length("word") <= MAX_FOLD_BYTES).checkpoint())
     found = words.select("word", merged(F.col("word")).alias("ids")).toArrow().combine_chunks()
     if not found.num_rows:
         return _Common(pa.array([], pa.binary()), np.zeros(0, "<u4"), np.zeros(0, np.int64))
@@ -192,8 +201,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     context = limit_plan_text(limit_batch_bytes(docs.sparkSession, BLOCK_BYTES)).sparkContext
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_field = StructField("id", rows.schema["id"].dataType)
+    literal = rank_table(ranks)
     shared = context.broadcast((ranks, _common_words(
-        rows, lambda word: with_ranks(ranks, partial(merge_word, word)))))
+        rows, lambda word: with_ranks(literal, partial(merge_word, word)))))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Blocks of ids, word numbers per text, and the words that are not common."""
@@ -243,7 +253,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
                          split_words(F.col("text"), pattern).alias("words")).mapInArrow(
         number, f"ids array<{id_type}>, places binary, ends array<long>, words array<{_WORDS_TYPE}>")
     merged = blocks.select("ids", "places", "ends", with_ranks(
-        ranks, lambda rank_of: F.transform("words", lambda w: F.coalesce(
+        literal, lambda rank_of: F.transform("words", lambda w: F.coalesce(
             w["ids"], merge_word(w["word"], rank_of)))).alias("merged"))
     results = ["token_ids", "decoded"] if decode else ["token_ids"]
     return merged.mapInArrow(join, StructType([
